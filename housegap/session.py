@@ -7,6 +7,7 @@ point at shared storage, so a lost executor never takes written state along.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,20 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    In local mode, where the machine's disk is the only storage there is, an
+    unset folder is replaced by a fresh temporary one; on a cluster an unset
+    folder is an error, since executor-local disks do not survive executors.
+    """
     sc = spark.sparkContext
     found = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="housegap-"))
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
