@@ -69,4 +69,4 @@ def request_subset(store_rows: DataFrame, kind: str, codes: DataFrame,
     cur = stores.conform(stores.current_rows(store_rows, kind), kind)
     return (cur.join(codes.select(F.col(codes.columns[0]).cast("long").alias("Code")),
                      "Code", "left_semi")
-            .filter(F.col("Year").isin([int(y) for y in years])))
+            .filter(F.col("Year").isin([int(y) for y in years])).select(*cur.columns))

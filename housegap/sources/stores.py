@@ -116,7 +116,8 @@ def upsert_keep_last(spark: SparkSession, path: str, batch: DataFrame, kind: str
 def replace_by_key(target: DataFrame, batch: DataFrame, keys=KEYS) -> DataFrame:
     """Target rows whose key is absent from the batch, plus every batch row (repeats kept)."""
     keys = list(keys)
-    return target.join(batch.select(*keys).distinct(), keys, "left_anti").unionByName(batch)
+    survivors = target.join(batch.select(*keys).distinct(), keys, "left_anti")
+    return survivors.select(*target.columns).unionByName(batch)
 
 
 def replace_by_key_in_store(spark: SparkSession, path: str, batch: DataFrame, kind: str) -> DataFrame:
