@@ -57,18 +57,15 @@ def wage_csv_scan(rows: DataFrame) -> DataFrame:
 def first_metro_total(rows: DataFrame) -> DataFrame:
     """Per file, the metro-total row (level 40) with the least row_no.
 
-    A grouped min over (row_no, value) structs: the partial aggregate collapses
-    each input partition to one row per file before the shuffle, so a metro
-    whose files hold a large share of all lines costs no more than any other.
-    Returns file_name, row_no, total_qtrly_wages and candidates (level-40 rows).
+    ``min_by`` keeps a fixed-width buffer, so the aggregate runs hash-based and
+    partial: each input partition collapses to one row per file before the
+    shuffle, so a metro whose files hold a large share of all lines costs no
+    more than any other. Returns file_name, row_no, total_qtrly_wages (NULL
+    when the first row's value is NULL) and candidates (level-40 rows).
     """
-    first = (
-        rows.filter(F.col("agglvl_code") == METRO_TOTAL_LEVEL)
-        .groupBy("file_name")
-        .agg(F.min(F.struct(F.col("row_no").cast("long").alias("row_no"),
-                            F.col("total_qtrly_wages").cast("long").alias("v"))).alias("first"),
-             F.count(F.lit(1)).alias("candidates"))
-    )
-    return first.select("file_name", F.col("first.row_no").alias("row_no"),
-                        F.col("first.v").alias("total_qtrly_wages"), "candidates")
-
+    lvl = rows.filter(F.col("agglvl_code") == METRO_TOTAL_LEVEL)
+    return (lvl.groupBy("file_name")
+            .agg(F.min(F.col("row_no").cast("long")).alias("row_no"),
+                 F.min_by(F.col("total_qtrly_wages").cast("long"),
+                          F.col("row_no").cast("long")).alias("total_qtrly_wages"),
+                 F.count(F.lit(1)).alias("candidates")))
