@@ -57,7 +57,8 @@ def _records_expr(content: str = "content") -> str:
     long_name = _strip(f"substring(x.t, {NAME_START + 1})")
     cont_name = _strip(f"substring(n.t, 1, {DATA_START})")
     record = (
-        "transform(flagged, (x, i) -> (named_struct('x', x, 'n', try_element_at(flagged, i + 2))))"
+        "zip_with(flagged, slice(flagged, 2, greatest(size(flagged) - 1, 0)), "
+        "(x, n) -> named_struct('x', x, 'n', n))"
     )
     emit = (
         "filter(transform(pairs, p -> CASE "
