@@ -44,10 +44,10 @@ def _records_expr(content: str = "content") -> str:
     lines = f"split(decode({content}, 'ISO-8859-1'), '\\n')"
     numbered = (f"transform({lines}, (l, i) -> named_struct("
                 f"'no', cast(i + 1 AS BIGINT), 't', regexp_replace(l, '\\r$', '')))")
-    footer = (f"coalesce(array_min(transform(filter(numbered, x -> x.no > {HEADING_LINES} "
-              f"AND regexp_replace(x.t, {_lit(f'^{WS}+')}, '') LIKE '*%'), x -> x.no)), "
-              f"9223372036854775807)")
-    kept = (f"filter(numbered, x -> x.no > {HEADING_LINES} AND x.no < footer "
+    footer_at = (f"array_position(transform(numbered, x -> x.no > {HEADING_LINES} "
+                 f"AND regexp_replace(x.t, {_lit(f'^{WS}+')}, '') LIKE '*%'), true)")
+    footer = f"CASE WHEN {footer_at} = 0 THEN size(numbered) ELSE {footer_at} - 1 END"
+    kept = (f"filter(slice(numbered, 1, footer), x -> x.no > {HEADING_LINES} "
             f"AND NOT x.t RLIKE {_lit(f'^{WS}*$')})")
     flagged = ("transform(kept, x -> named_struct('no', x.no, 't', x.t, "
                "'head', substring(x.t, 1, 1) RLIKE '^[0-9]$', "
