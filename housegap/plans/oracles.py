@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some jobs return, for
+"""Expected-result SQL (DuckDB dialect) that states what some jobs return, for
 testing them over the same input tables registered as views."""
 
 from __future__ import annotations
