@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "housegap") -> SparkSession:
@@ -35,23 +39,33 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+    """The folder that the driver and all executors share.
 
-    In local mode, where the machine's disk is the only storage there is, an
-    unset folder is replaced by a fresh temporary one; on a cluster an unset
-    folder is an error, since executor-local disks do not survive executors.
+    It is the one named by ``spark.checkpoint.dir`` or set on the context. Where
+    neither is set, a folder in Spark's warehouse takes its place.
     """
     sc = spark.sparkContext
     found = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not found:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="housegap-"))
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
         found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="housegap-")) / f"{package.name}-package.zip"
+    with zipfile.ZipFile(archive, "w") as z:
+        for source in sorted(package.rglob("*.py")):
+            z.write(source, source.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one job's output."""
     return f"{shared_dir(spark)}/housegap/{name}-{uuid.uuid4().hex[:12]}"
