@@ -27,7 +27,7 @@ from housegap.sources.tables import read_table
 
 #: Payloads shorter than this are always written in full.
 LEAST_SHARED_BYTES = 100
-#: Uncompressed bytes after which a frame is closed, and payload bytes aimed at per bundle.
+#: Uncompressed bytes after which a frame is closed, and compressed bytes after which a bundle is.
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 64 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -88,6 +88,7 @@ class _Bundle:
         self._compressor = zstandard.ZstdCompressor(level=3)
         self._frame, self._size, self._ids = [], 0, []
         self._frames: list[tuple[int, int]] = []
+        self.written = 0
 
     def add(self, page_id: int | None, record: bytes) -> pd.DataFrame | None:
         """Index rows of a frame that this record closes."""
@@ -97,9 +98,10 @@ class _Bundle:
         return self.close_frame() if self._size >= FRAME_BYTES else None
 
     def close_frame(self) -> pd.DataFrame:
-        start = sum(packed for packed, _ in self._frames)
+        start = self.written
         data = self._compressor.compress(b"".join(self._frame))
         self._out.write(data)
+        self.written += len(data)
         self._frames.append((len(data), self._size))
         rows = [(i, self.uri, start, len(data), at, size) for i, at, size in self._ids]
         self._frame, self._size, self._ids = [], 0, []
@@ -132,7 +134,6 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
     revisits = (long.join(first, "digest").filter("NOT page_id <=> refers_to AND refers_to IS NOT NULL")
                 .select(F.col("page_id").alias("again"), F.col("digest").alias("same"), "refers_to").distinct())
     marked = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("again")) & (F.col("digest") == F.col("same")), "left")
-    size = rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bundle = None
@@ -145,12 +146,14 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
                 index = bundle.add(page_id, record)
                 if index is not None:
                     yield index
+                if bundle.written >= BUNDLE_BYTES:
+                    yield bundle.close()
+                    bundle = _Bundle(folder)
         if bundle:
             yield bundle.close()
 
     spread = marked.select(F.col("page_id").cast("string"), "url", "payload", "digest", F.col("refers_to").cast("string"))
-    return stored(spread.repartition(size // BUNDLE_BYTES + pages.sparkSession.sparkContext.defaultParallelism)
-                  .mapInPandas(write, INDEX_SCHEMA), "warc-index")
+    return stored(spread.mapInPandas(write, INDEX_SCHEMA), "warc-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
