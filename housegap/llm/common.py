@@ -24,6 +24,35 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+#: Size of the bitmaps that let a table skip rows before a shuffle.
+BITMAP_SLOTS = 1 << 22
+
+
+def slot_bitmap(keys: DataFrame) -> DataFrame:
+    """One row with ``bits``, which marks the slots that a column of long keys is hashed to.
+
+    Its size is fixed. The more keys there are, the more rows pass that have none
+    of them; a join must follow.
+    """
+    return bitmap_of(keys.select(F.pmod(F.xxhash64(keys.columns[0]), F.lit(BITMAP_SLOTS)).cast("int").alias("slot")))
+
+
+def bitmap_of(slots: DataFrame) -> DataFrame:
+    """One row with the array ``bits`` in which the given values of ``slot`` are marked."""
+    words = (slots.groupBy(F.expr("cast(slot div 64 AS int)").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")))
+    every = slots.sparkSession.range(BITMAP_SLOTS // 64).select(F.col("id").cast("int").alias("word"))
+    return stored(every.join(words, "word", "left")
+                  .agg(F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("w"))
+                  .select(F.col("w.bits").alias("bits")), "bitmap")
+
+
+def in_bitmap(key: F.Column, bitmap: DataFrame) -> F.Column:
+    """Whether the slot of a key is marked."""
+    slot = F.pmod(F.xxhash64(key), F.lit(BITMAP_SLOTS))
+    return F.getbit(F.element_at(bitmap.scalar(), (F.floor(slot / 64) + 1).cast("int")), (slot % 64).cast("int")) == 1
+
+
 def components(edges: DataFrame, name: str = "components") -> DataFrame:
     """Connected components of an undirected graph given as columns ``a`` and ``b`` (long).
 

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from housegap.llm.common import documents, stored
+from housegap.llm.common import BITMAP_SLOTS, bitmap_of, documents, in_bitmap, stored
 
-SLOTS = 1 << 22
 #: The lexicon's band: terms in at least so many documents, and in at most such a share of all.
 LEAST_DOCUMENTS = 2
 LARGEST_SHARE = 0.05
@@ -36,15 +35,9 @@ def _terms(text: F.Column) -> F.Column:
 def lexicon(docs: DataFrame, least: int = LEAST_DOCUMENTS, share: float = LARGEST_SHARE) -> DataFrame:
     """One row with the array ``bits``: a bitmap of the slots whose document count is in the band."""
     counts = (docs.select(F.explode(_terms(F.col("text"))).alias("term"))
-              .groupBy(F.pmod(F.xxhash64("term"), F.lit(SLOTS)).cast("int").alias("slot")).count())
+              .groupBy(F.pmod(F.xxhash64("term"), F.lit(BITMAP_SLOTS)).cast("int").alias("slot")).count())
     most = docs.groupBy().agg(F.greatest(F.count("*") * share, F.lit(least))).scalar()
-    words = (counts.filter((F.col("count") >= least) & (F.col("count") <= most))
-             .groupBy(F.expr("cast(slot div 64 AS int)").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")))
-    every = docs.sparkSession.range(SLOTS // 64).select(F.col("id").cast("int").alias("word"))
-    return (every.join(words, "word", "left")
-            .agg(F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("w"))
-            .select(F.col("w.bits").alias("bits")))
+    return bitmap_of(counts.filter((F.col("count") >= least) & (F.col("count") <= most)))
 
 
 def subset_hashes(texts: DataFrame, keys: list[str], bits: DataFrame) -> DataFrame:
@@ -55,8 +48,7 @@ def subset_hashes(texts: DataFrame, keys: list[str], bits: DataFrame) -> DataFra
     the terms need no sort.
     """
     exploded = texts.select(*keys, F.explode_outer(_terms(F.col("text"))).alias("term")).withColumn("h", F.xxhash64("term"))
-    slot = F.pmod("h", F.lit(SLOTS))
-    known = F.getbit(F.element_at(bits.scalar(), (F.floor(slot / 64) + 1).cast("int")), (slot % 64).cast("int")) == 1
+    known = in_bitmap(F.col("term"), bits)
     # Eight sizes of subsets, each half as large as the one before, and eight subsets of each size.
     draw = F.shiftrightunsigned("h", 40).bitwiseAND(F.lit(127))
     size = F.lit(7)
@@ -124,7 +116,7 @@ def term_fingerprints(docs: DataFrame) -> DataFrame:
     terms is fingerprinted by its own hash, so equal texts always agree. Null texts
     are empty, null ids sort first. Only doc_id and text are read.
     """
-    bits = stored(lexicon(docs), "lexicon")
+    bits = lexicon(docs)
     pairs = with_next(docs)
     changed = edited(F.col("text"), F.col("next_text"))
     keys = ["doc_id", "at", "next_at", "n_chars", "text_hash"]
