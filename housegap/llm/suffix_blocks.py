@@ -1,7 +1,7 @@
 """Blockwise suffix sorting with a difference cover.
 
 A block holds some texts and the positions whose suffixes are to be ordered. The
-suffixes are first bucketed by their first 64 bytes. Within a bucket, any two
+suffixes are first bucketed by their first and last 64 bytes. Within a bucket, any two
 suffixes are compared at the nearest offset where both fall on a position of the
 cover; only cover positions are ranked by their text, so the memory needed stays
 a small multiple of the block, however long the common prefixes are.
@@ -46,13 +46,23 @@ _OFFSETS = _offsets()
 
 
 def suffix_order(codes: np.ndarray, starts: np.ndarray, labels: np.ndarray, depth: int) -> np.ndarray:
-    """``starts`` ordered so that suffixes with equal first ``depth`` bytes stand together.
+    """Those of ``starts`` that share a bucket, with equal first ``depth`` bytes standing together.
 
     ``codes`` are bytes from 1 on with zeros between texts, ``labels`` the prefix hashes.
     """
-    at = starts[np.argsort(labels[starts], kind="stable")]
-    bucket = np.concatenate([[0], np.cumsum(labels[at[1:]] != labels[at[:-1]])])
-    sampled = np.flatnonzero(np.isin(np.arange(len(codes) - depth) % PERIOD, COVER))
+    ends = mixed(labels[starts] + mixed(labels[starts + depth - PREFIX]))
+    order = np.argsort(ends, kind="stable")
+    at, ends = starts[order], ends[order]
+    bucket = np.concatenate([[0], np.cumsum(ends[1:] != ends[:-1])])
+    together = np.bincount(bucket)[bucket] > 1
+    at, bucket = at[together], bucket[together]
+    near = np.zeros(len(codes) + 1, dtype=np.int32)
+    np.add.at(near, at, 1)
+    np.add.at(near, at + PERIOD, -1)
+    sampled = np.flatnonzero(np.cumsum(near)[:-1])
+    sampled = sampled[np.isin(sampled % PERIOD, COVER)]
+    if not len(at):
+        return at
     words = np.lib.stride_tricks.sliding_window_view(codes, depth)[sampled]
     rank = np.zeros(len(codes), dtype=np.int64)
     rank[sampled] = np.unique(np.ascontiguousarray(words).view(f"S{depth}").ravel(), return_inverse=True)[1]
