@@ -24,6 +24,8 @@ LARGEST_SHARE = 0.05
 #: A fingerprint is so many longs of four subsets each, 16 bits a subset.
 WORDS = 16
 EMPTY_SUBSET = "0000"
+#: Marks the fingerprint of a text without lexicon terms, which is its hash.
+BY_TEXT = "text-"
 FIRST_ID = -(1 << 63)
 
 
@@ -74,7 +76,7 @@ def likeness(a: F.Column, b: F.Column) -> F.Column:
                                                   F.substr(b, i * 4 + 1, F.lit(4)).alias("b")))
     used = F.size(F.filter(pairs, lambda p: (p["a"] != EMPTY_SUBSET) | (p["b"] != EMPTY_SUBSET)))
     same = F.size(F.filter(pairs, lambda p: (p["a"] != EMPTY_SUBSET) & (p["a"] == p["b"])))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide(same, used), F.lit(0.0)))
+    return F.when(a == b, 1.0).when(a.startswith(BY_TEXT) | b.startswith(BY_TEXT), 0.0).otherwise(F.coalesce(F.try_divide(same, used), F.lit(0.0)))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def term_fingerprints(docs: DataFrame) -> DataFrame:
     both = both.select(*keys, "t.is_edited", "t.text", F.sha2(F.encode("t.text", "UTF-8"), 256).alias("sha256"))
     prints = subset_hashes(both, [*keys, "is_edited", "sha256"], bits)
     blank = EMPTY_SUBSET * WORDS * 4
-    prints = prints.withColumn("print", F.when(F.col("print") == blank, F.concat(F.lit("text-"), "sha256"))
+    prints = prints.withColumn("print", F.when(F.col("print") == blank, F.concat(F.lit(BY_TEXT), "sha256"))
                                .otherwise(F.col("print")))
     one = stored(prints.groupBy(*keys).agg(
         F.max(F.when(~F.col("is_edited"), F.col("print"))).alias("fingerprint"),
