@@ -23,7 +23,7 @@ def pressure_pivot(metrics: DataFrame) -> DataFrame:
 def gap_pivot(gaps: DataFrame, years: list[int]) -> DataFrame:
     """Full Year x label matrix of Structural_Gap (long form), missing cells NULL.
 
-    ``years`` are the distinct years of the input (a request-sized list).
+    ``years`` are the matrix's years, which the input covers.
     Two input rows for one cell fail the job while it runs.
     """
     cells = (gaps.withColumn("label", metro_label("Area", "Code"))
@@ -40,14 +40,6 @@ def gap_pivot(gaps: DataFrame, years: list[int]) -> DataFrame:
     return frame.join(cells, ["Year", "label"], "left").select("Year", "label", "gap")
 
 
-def distinct_years(df: DataFrame, limit: int = 10000) -> list[int]:
-    """The distinct Year values of a frame (bounded by the request's year range)."""
-    ys = [r[0] for r in df.select("Year").distinct().limit(limit + 1).collect()]
-    if len(ys) > limit:
-        raise ValueError("too many distinct years for a year-by-metro matrix")
-    return sorted(int(y) for y in ys if y is not None)
-
-
 def top_pressure_metros(metrics: DataFrame, k: int = 5) -> DataFrame:
     """Per Year the k metros with the highest Zoning_Pressure (+inf first; ties by Code).
 

@@ -40,6 +40,16 @@ def quarterly_wages(metros: DataFrame, wage_rows: DataFrame, years: Sequence[int
             .select("Area", "Code", "Year", "Quarter", F.col("Total_Wages").cast("long")))
 
 
+def missing_quarters(metros: DataFrame, wage_rows: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
+                     quarters: Sequence[int] = ALL_QUARTERS) -> DataFrame:
+    """Metro-quarters whose wage file has no level-40 row or is absent (``file_present``)."""
+    grid = metro_quarters(metros, years, quarters).withColumn(
+        "file_name", F.format_string("%s_%d_%d.csv", area_code("Code"), "Year", "Quarter"))
+    files = wage_rows.groupBy("file_name").agg(F.max(F.col("agglvl_code") == 40).alias("has_total"))
+    return (grid.join(files, "file_name", "left").filter("has_total IS NOT TRUE")
+            .select("Code", "Area", "Year", "Quarter", F.col("has_total").isNotNull().alias("file_present")))
+
+
 def annual_wage_totals(quarterly: DataFrame) -> DataFrame:
     """Sum of the non-null quarters per (Area, Code, Year); 0 when all are missing."""
     return (quarterly.groupBy("Area", "Code", "Year")

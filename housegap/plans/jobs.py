@@ -67,7 +67,11 @@ def permit_text_typed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def permit_text_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return permit_text.rejected_records(permit_text.text_records(_reports(spark, root)))
+    """Write the invalid records as a quarantine table and return it: path, line_no, reason."""
+    rejects = permit_text.rejected_records(permit_text.text_records(_reports(spark, root)))
+    out = work_path(spark, "permit_text_rejects")
+    rejects.select("path", "line_no", "reason").write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -111,6 +115,12 @@ def monthly_permits(spark: SparkSession, root: str) -> DataFrame:
                                    inputs.ANALYSIS_YEARS)
 
 
+def missing_wage_quarters(spark: SparkSession, root: str) -> DataFrame:
+    """Metro-quarters of 2014-2024 without a metro-level wage row, which later count as no wages."""
+    return wages.missing_quarters(inputs.metros(spark, root), inputs.wage_rows(spark, root),
+                                  inputs.ANALYSIS_YEARS, inputs.ALL_QUARTERS)
+
+
 def annual_permit_totals(spark: SparkSession, root: str) -> DataFrame:
     return permits.annual_permit_totals(monthly_permits(spark, root))
 
@@ -282,5 +292,5 @@ def pressure_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gap_pivot(spark: SparkSession, root: str) -> DataFrame:
-    gaps = analysis.cumulative_metrics(spark, root).checkpoint()
-    return reports.gap_pivot(gaps, reports.distinct_years(gaps))
+    years = [y for y in inputs.ANALYSIS_YEARS if y >= inputs.BASE_YEAR]
+    return reports.gap_pivot(analysis.cumulative_metrics(spark, root), years)

@@ -169,6 +169,9 @@ def build_lake(spark: SparkSession, root: str, lake_dir: str | None = None,
     out = lake_dir or work_path(spark, "lake")
     rows = inputs.wage_rows(spark, root)
     listing = read_table(spark, root, "cache_files").select("path")
+    if stores.exists(spark, out):
+        own = cache_listing.list_files(spark, out).select(F.concat(F.lit("lake/"), "path").alias("path"))
+        listing = listing.unionByName(own)
     plan = lake.lake_plan(rows, listing, force).checkpoint()
     plan.write.mode("overwrite").parquet(f"{out}_manifest")
     lake.write_lake(rows, plan, out)

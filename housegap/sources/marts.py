@@ -62,7 +62,7 @@ def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 def write_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Overwrite the touched Year partitions of a mart with ``df`` and read it back."""
-    (conform(df, name).repartition(PARTITION_COLUMN)
+    (conform(df, name).hint("rebalance", PARTITION_COLUMN)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(mart_path(out_dir, name)))
     return read_mart(spark, out_dir, name)

@@ -26,7 +26,7 @@ def read_metro_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_dimension(spark: SparkSession, metros: DataFrame, path: str) -> DataFrame:
     """Replace the stored dimension (never append) and return it as stored."""
-    typed(metros).coalesce(1).write.mode("overwrite").parquet(path)
+    typed(metros).write.mode("overwrite").parquet(path)
     return spark.read.schema(DIM_SCHEMA).parquet(path)
 
 

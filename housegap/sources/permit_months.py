@@ -20,6 +20,8 @@ LAST_TEXT_MONTH = (2019, 10)
 CONVERTED_PATTERN = r"^bps/csv/([^/]+)/CBSA_(\d{4})_(\d{2})\.csv$"
 # Normalised month file names when read back.
 MONTH_FILE_PATTERN = r"CBSA_(\d{4})_(\d{2})\.csv$"
+MONTH_FILE_SCHEMA = ("CBSA string, Name string, Total string, path string, ord string, "
+                     "group string, Year int, Month int")
 NORMALIZED_COLUMNS = ("Year", "Month", "CBSA", "Name", "Total")
 
 
@@ -94,7 +96,7 @@ def write_month_files(records: DataFrame, out_dir: str, force: bool = False) ->
     """
     todo = records if force else records.filter(~F.col("converted"))
     (todo.select("group", "Year", "Month", "CBSA", "Name", "Total", "path", "ord")
-     .repartition("group", "Year", "Month")
+     .hint("rebalance", "group", "Year", "Month")
      .sortWithinPartitions("path", "ord")
      .write.mode("overwrite").option("header", "true")
      .option("partitionOverwriteMode", "dynamic")
@@ -106,14 +108,11 @@ def scan_month_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read normalised month files back; keep rows whose CBSA is an integer.
 
     Text that lands in the CBSA column (footers, notes) is dropped rather than
-    turning the column into strings. A month folder lacking CBSA, Name or
-    Total fails the read.
+    turning the column into strings. A file whose header lacks a column fails
+    the read with its name.
     """
-    raw = (spark.read.option("header", "true").option("basePath", out_dir)
-           .option("inferSchema", "false").csv(out_dir))
-    missing = [c for c in ("CBSA", "Name", "Total") if c not in raw.columns]
-    if missing:
-        raise ValueError(f"normalised permit files under {out_dir} lack columns {missing}")
+    raw = (spark.read.option("header", "true").option("enforceSchema", "false")
+           .schema(MONTH_FILE_SCHEMA).csv(out_dir))
     return (raw.select(F.col("Year").cast("long").alias("Year"),
                        F.col("Month").cast("long").alias("Month"),
                        F.trim(F.col("CBSA").cast("string")).try_cast("long").alias("CBSA"),

@@ -9,9 +9,6 @@ aggregate, which AQE broadcasts at run time when it is small.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,28 +113,3 @@ def sheet_records(grid: DataFrame) -> DataFrame:
                         code.alias("CBSA"), cell("Name").alias("Name"),
                         _strip(cell("Total")).try_cast("long").alias("Total"))
             .filter(F.col("CBSA").isNotNull()))
-
-
-def read_workbooks(files: DataFrame, decoder: Callable[[bytes], list[list]] | None = None) -> DataFrame:
-    """Decode binary workbooks (path, content) into the grid form, first sheet only.
-
-    ``decoder`` turns one file's bytes into rows of cell values; the default uses
-    ``pandas.read_excel`` (which needs an Excel engine installed on executors).
-    Decoding runs in ``mapInPandas`` batches, one file at a time per task.
-    """
-    def default_decoder(data: bytes) -> list[list]:
-        import io
-        sheet = pd.read_excel(io.BytesIO(data), header=None, dtype=object)
-        return sheet.astype(object).where(sheet.notna(), None).values.tolist()
-
-    decode = decoder or default_decoder
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for path, content in zip(batch["path"], batch["content"]):
-                for i, row in enumerate(decode(bytes(content))):
-                    out.append((path, i, [None if v is None else str(v) for v in row]))
-            yield pd.DataFrame(out, columns=["path", "row_no", "cells"])
-
-    return files.select("path", "content").mapInPandas(run, GRID_SCHEMA)

@@ -99,12 +99,12 @@ def _typing_columns(records: DataFrame) -> DataFrame:
         F.when(F.expr(_strip("raw_data")) == "", F.array()).otherwise(data_tok).alias("data_tok"),
     ).withColumn(
         "reason",
-        F.when(F.size("code_tok") != 2, F.lit("code does not hold two tokens"))
-        .when(F.size("data_tok") != 7, F.lit("data does not hold seven values"))
+        F.when(F.size("code_tok") != 2, F.lit("Unexpected code format"))
+        .when(F.size("data_tok") != 7, F.lit("Unexpected data length"))
         .when(F.exists("data_tok", lambda t: ~t.rlike(r"^(?=.*[0-9])[0-9]*\.?[0-9]*$")),
-              F.lit("non-numeric value"))
+              F.lit("Non-numeric data value found"))
         .when(F.exists(F.slice("data_tok", 1, 6), lambda t: ~t.rlike(r"^[0-9]+$")),
-              F.lit("count is not an integer")),
+              F.lit("Non-integer count")),
     )
 
 

@@ -39,7 +39,7 @@ def conform(df: DataFrame, kind: str, keep_written_at: bool = False) -> DataFram
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
@@ -47,7 +47,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def derived_scan(spark: SparkSession, path: str, kind: str = "wages") -> DataFrame:
     """Every stored row with the declared columns, or an empty typed table if absent."""
     schema = STORE_SCHEMAS[kind]
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return conform(spark.read.parquet(path), kind)
 
@@ -76,14 +76,14 @@ def current_values(rows: DataFrame, kind: str) -> DataFrame:
 
 def write_store(df: DataFrame, path: str) -> None:
     """Overwrite the Year partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.repartition("Year").write.mode("overwrite")
+    (df.hint("rebalance", "Year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("Year").parquet(path))
 
 
 def read_store(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """All stored rows (with written_at); empty when the store does not exist."""
     schema = with_written_at(STORE_SCHEMAS[kind])
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return conform(spark.read.parquet(path), kind, keep_written_at=True)
 

@@ -46,7 +46,7 @@ def _month_of(path_col):
 
 
 def _overwrite(df: DataFrame, path: str, parts: Sequence[str]) -> None:
-    (df.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
 
@@ -84,17 +84,19 @@ def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, out_dir
     all_recs = spark.read.parquet(rec_dir).join(months, ["Year", "Month"], "left_semi")
     monthly = (first_record_per_month(all_recs)
                .join(codes, "Code", "left_semi")
-               .filter(F.col("Year").isin([int(v) for v in years]) & F.col("Total_Permits").isNotNull())
+               .filter(F.col("Year").isin([int(v) for v in years]))
                .select("Code", "Year", "Month", "Total_Permits"))
     _overwrite(monthly.checkpoint(), out_dir, ["Year", "Month"])
 
 
 def start(spark: SparkSession, reports_dir: str, rows_dir: str, out_dir: str, state_dir: str,
           checkpoint_dir: str, codes: DataFrame, years: Sequence[int],
-          report_schema: T.StructType, rows_schema: T.StructType, available_now: bool = True):
+          report_schema: T.StructType, rows_schema: T.StructType, available_now: bool = True,
+          max_files_per_trigger: int | None = None):
     """Start the ingest over both landing folders; returns the StreamingQuery."""
-    rep = spark.readStream.schema(report_schema).option("maxFilesPerTrigger", 1).parquet(reports_dir)
-    grid = spark.readStream.schema(rows_schema).option("maxFilesPerTrigger", 1).parquet(rows_dir)
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    rep = spark.readStream.schema(report_schema).options(**limit).parquet(reports_dir)
+    grid = spark.readStream.schema(rows_schema).options(**limit).parquet(rows_dir)
     both = (rep.select("path", "content", F.lit(None).cast("long").alias("row_no"),
                        F.lit(None).cast("array<string>").alias("cells"))
             .unionByName(grid.select("path", F.lit(None).cast("binary").alias("content"),
@@ -107,4 +109,6 @@ def start(spark: SparkSession, reports_dir: str, rows_dir: str, out_dir: str, st
 
 
 def read_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(MONTHLY_SCHEMA).parquet(out_dir).select("Code", "Year", "Month", "Total_Permits")
+    """Stored totals. A suppressed total is stored as NULL, so that it replaces an older value, and left out here."""
+    return (spark.read.schema(MONTHLY_SCHEMA).parquet(out_dir).filter("Total_Permits IS NOT NULL")
+            .select("Code", "Year", "Month", "Total_Permits"))

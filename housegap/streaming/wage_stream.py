@@ -58,15 +58,17 @@ def upsert_detail(spark: SparkSession, out_dir: str, changed: DataFrame) -> None
         keep = touched.join(batch.select("Code", "Year", "Quarter"), ["Code", "Year", "Quarter"],
                             "left_anti").select(*batch.columns)
         batch = keep.unionByName(batch).checkpoint()
-    (batch.repartition("Year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (batch.hint("rebalance", "Year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("Year").parquet(out_dir))
 
 
 def start(spark: SparkSession, landing_dir: str, schema: T.StructType, out_dir: str,
-          checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int = 1):
+          checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the ingest; returns the StreamingQuery (call awaitTermination or stop)."""
-    lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-             .parquet(landing_dir))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.parquet(landing_dir)
     writer = (per_file_state(lines).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, _batch_id: upsert_detail(spark, out_dir, df)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from housegap.operators import indices, permits, wages
+from housegap.operators import indices, permits, reports, wages
 
 PANEL = [  # Year, Total_Wages, Total_Permits
     (2019, 1000, 100.0), (2020, 1100, 120.0), (2021, 1200, 0.0), (2022, 1300, 0.0),
@@ -81,3 +81,20 @@ def test_published_rows(spark):
     assert got[2021].Wage_Index == 1.0202343970171752
     assert got[2018].Change_Permit == -100.0 and got[2018].Permit_Index == 0.0
     assert math.isinf(got[2021].Zoning_Pressure)
+
+
+def test_gap_matrix_is_full_and_repeated_cells_fail(spark):
+    gaps = spark.createDataFrame([("A", 10, 2015, 1.0), ("A", 10, 2016, 1.5), ("B", 20, 2016, None)],
+                                 "Area string, Code long, Year long, Structural_Gap double")
+    got = {(r.Year, r.label): r.gap for r in reports.gap_pivot(gaps, [2015, 2016]).collect()}
+    assert got == {(2015, "A, 10"): 1.0, (2016, "A, 10"): 1.5, (2015, "B, 20"): None, (2016, "B, 20"): None}
+    with pytest.raises(Exception, match="repeated cell for A, 10 in 2016"):
+        reports.gap_pivot(gaps.unionByName(gaps.filter("Year = 2016 AND Code = 10")), [2015, 2016]).collect()
+
+
+def test_missing_wage_quarters(spark):
+    metros = spark.createDataFrame([(10180, "A", "TX")], "Code long, Area string, Title string")
+    rows = spark.createDataFrame([("C1018_2020_1.csv", 40), ("C1018_2020_2.csv", 41), ("C1018_2020_3.csv.tmp", 40)],
+                                 "file_name string, agglvl_code long")
+    got = {r.Quarter: r.file_present for r in wages.missing_quarters(metros, rows, [2020]).collect()}
+    assert got == {2: True, 3: False, 4: False}

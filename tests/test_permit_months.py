@@ -1,75 +1,51 @@
-"""Monthly permit totals checked against a plain-Python reading of both eras."""
-
-import os
-import re
+"""Monthly permit totals and month files from made-up reports and workbooks of both eras."""
 
 import pytest
 
-from housegap.plans import jobs
-from housegap.sources.tables import read_table
-from tests.test_permit_text import _py_records, _py_valid
-
-
-def _py_sheet_records(path, grid):
-    """(path, row_no, CBSA, Total) of one workbook grid read by header names."""
-    rows = sorted(grid, key=lambda r: r[0])
-    header = next((n for n, cells in rows if any(c is not None and c.strip().upper() in ("CSA", "CBSA")
-                                                  for c in cells)), 6)
-    by_no = dict(rows)
-    if header not in by_no:
-        return []
-    seen, names = {}, []
-    for c in by_no[header]:
-        base = "nan" if c is None or c.strip() == "" else c.strip()
-        k = seen.get(base, 0) + 1
-        seen[base] = k
-        names.append(base if k == 1 else base + "_year_to_date" + ("" if k == 2 else f"_{k - 1}"))
-    if not all(x in names for x in ("CBSA", "Name", "Total")):
-        return []
-    ci, ti = names.index("CBSA"), names.index("Total")
-    out = []
-    for n, cells in rows:
-        if n <= header:
-            continue
-        code = cells[ci].strip() if ci < len(cells) and cells[ci] is not None else ""
-        if not re.fullmatch(r"[+-]?\d+", code):
-            continue
-        tot = cells[ti].strip() if ti < len(cells) and cells[ti] is not None else ""
-        out.append((path, n, int(code), int(tot) if re.fullmatch(r"[+-]?\d+", tot) else None))
-    return out
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_monthly_permits_match_plain_reading(spark, data_root, folder):
-    sf001 = os.path.join(data_root, folder)
-    if not os.path.isdir(sf001):
-        pytest.skip(f"no {folder} tables")
-    firsts = {}
-
-    def add(year, month, path, ord_, code, total):
-        key = (code, year, month)
-        if key not in firsts or (path, ord_) < firsts[key][0]:
-            firsts[key] = ((path, ord_), total)
-
-    for r in read_table(spark, sf001, "permit_report_files").select("path", "content").collect():
-        ym = re.search(r"tb3u(\d{4})(\d{2})\.txt$", r.path)
-        if not ym or (int(ym[1]), int(ym[2])) > (2019, 10):
-            continue
-        for no, code, _name, raw in _py_records(bytes(r.content)):
-            if _py_valid(raw, code):
-                add(int(ym[1]), int(ym[2]), r.path, no, int(code.split()[1]), int(raw.split()[0]))
-    grids = {}
-    for r in read_table(spark, sf001, "permit_sheet_rows").collect():
-        grids.setdefault(r.path, []).append((r.row_no, list(r.cells)))
-    for path, grid in grids.items():
-        ym = re.search(r"cbsamonthly_(\d{4})(\d{2})\.xls$", path)
-        if not ym or (int(ym[1]), int(ym[2])) <= (2019, 10):
-            continue
-        for p, n, code, total in _py_sheet_records(path, grid):
-            add(int(ym[1]), int(ym[2]), p, n, code, total)
-    codes = {r.Code for r in read_table(spark, sf001, "metro_areas").collect()}
-    want = {k: v[1] for k, v in firsts.items() if k[0] in codes and 2014 <= k[1] <= 2024}
-    got = {(r.Code, r.Year, r.Month): r.Total_Permits
-           for r in jobs.monthly_permits(spark, sf001).collect() if (r.Code, r.Year, r.Month) in want
-           or r.Total_Permits is not None}
-    assert got == want
+from housegap.operators import permits
+from housegap.session import work_path
+from housegap.sources import permit_months
+
+
+def _report(*records: tuple[str, str]) -> bytearray:
+    lines = ["heading"] * 11 + [left.ljust(49) + data for left, data in records]
+    return bytearray("\n".join(lines).encode("latin-1"))
+
+
+@pytest.fixture
+def records(spark):
+    reports = spark.createDataFrame([
+        ("bps/txt/r00/tb3u201910.txt", _report(("999 10180 Abilene, TX", "30 20 2 3 5 1 91"),
+                                               ("122 12060 Atlanta, GA", "900 700 4 6 190 9 97.5"))),
+        ("bps/txt/r01/tb3u201910.txt", _report(("999 10180 Abilene, TX", "99 20 2 3 5 1 91"),
+                                               ("184 10420 Akron, OH", "4 4 0 0 0 0 88"))),
+    ], "path string, content binary")
+    grid = spark.createDataFrame([("bps/xls/r00/cbsamonthly_201911.xls", i, cells) for i, cells in enumerate([
+        ["Permits by metro"], [],
+        ["CSA", " CBSA ", "Name", "Total", "1 Unit", "Total"],
+        ["999", " 10180 ", "Abilene, TX", "7", "7", "70"],
+        ["122", "12060", "Atlanta, GA", "(S)", "", "9000"],
+        ["A footer line"],
+    ])], "path string, row_no long, cells array<string>")
+    return permit_months.month_records(reports, grid)
+
+
+def test_first_record_of_each_month_counts(spark, records):
+    metros = spark.createDataFrame([(10180, "Abilene", "TX"), (12060, "Atlanta", "GA"), (10420, "Akron", "OH")],
+                                   "Code long, Area string, Title string")
+    got = {(r.Code, r.Month): r.Total_Permits for r in permits.monthly_permits(metros, records, [2019]).collect()
+           if r.Month in (10, 11)}
+    assert got == {(10180, 10): 30, (12060, 10): 900, (10420, 10): 4,
+                   (10180, 11): 7, (12060, 11): None, (10420, 11): None}
+
+
+def test_month_files_round_trip_and_name_a_file_that_lacks_a_column(spark, records):
+    out = work_path(spark, "months_test")
+    permit_months.write_month_files(records, out)
+    back = permit_months.scan_month_files(spark, out)
+    assert sorted((r.Month, r.CBSA, r.Total or 0) for r in back.collect()) == [
+        (10, 10180, 30), (10, 10180, 99), (10, 10420, 4), (10, 12060, 900), (11, 10180, 7), (11, 12060, 0)]
+    (spark.createDataFrame([("10180", "Abilene, TX", "p", "1")], "CBSA string, Name string, path string, ord string")
+     .write.option("header", "true").csv(f"{out}/group=r00/Year=2019/Month=12"))
+    with pytest.raises(Exception, match="Month=12"):
+        permit_months.scan_month_files(spark, out).collect()

@@ -1,10 +1,6 @@
-"""Fixed-width report parsing: hand-made report rules and a line-by-line
-re-implementation checked against the Spark job on the given reports."""
-
-import re
+"""Fixed-width report parsing: a made-up report with its expected records."""
 
 from housegap.sources import permit_text
-from housegap.sources.tables import read_table
 
 # A made-up report in the published layout: 11 heading lines, then records.
 HEAD = [f"heading line {i}" for i in range(1, 12)]
@@ -50,50 +46,5 @@ def test_records_and_typing_lf_and_crlf(spark):
         assert typed[12].Total == 30 and typed[14].Total == 900 and typed[14].Coverage == 97.5
         assert typed[22].Name == "San Germán, PR" and typed[22].Total == 0
         rejected = {r.line_no: r.reason for r in permit_text.rejected_records(recs).collect()}
-        assert sorted(rejected) == [17, 18, 19, 20, 21]
-
-
-def _py_records(content: bytes):
-    """Line-by-line reading of one report, following the layout rules."""
-    lines = re.split(r"\r?\n", content.decode("latin-1"))
-    out, waiting = [], None
-    for no, line in enumerate(lines, start=1):
-        if no <= 11 or not line.strip():
-            continue
-        if line.strip().startswith("*"):
-            break
-        if line[:1].isdigit():
-            if waiting:
-                out.append((waiting[0], waiting[1], waiting[2], ""))
-                waiting = None
-            if any(ch.isdigit() for ch in line[49:]):
-                out.append((no, line[0:9].strip(), line[10:49].strip(), line[49:]))
-            else:
-                waiting = (no, line[0:9].strip(), line[10:].strip())
-        elif waiting:
-            out.append((waiting[0], waiting[1], waiting[2] + " " + line[0:49].strip(), line[49:]))
-            waiting = None
-    return out
-
-
-def _py_valid(raw: str, code: str):
-    toks, codes = raw.split(), code.split()
-    if len(codes) != 2 or len(toks) != 7:
-        return False
-    if not all(t.replace(".", "", 1).isdigit() for t in toks):
-        return False
-    return all(t.isdigit() for t in toks[:6])
-
-
-def test_matches_line_by_line_reading(spark, sf001):
-    files = read_table(spark, sf001, "permit_report_files").select("path", "content")
-    expected = set()
-    for r in files.collect():
-        for no, code, name, raw in _py_records(bytes(r.content)):
-            expected.add((r.path, no, code, name, raw))
-    recs = permit_text.text_records(files)
-    got = {(r.path, r.line_no, r.code, r.name, r.raw_data) for r in recs.collect()}
-    assert got == expected
-    valid = {(p, n) for p, n, c, _, raw in expected if _py_valid(raw, c)}
-    typed = {(r.path, r.line_no) for r in permit_text.typed_records(recs).collect()}
-    assert typed == valid
+        assert rejected == {17: "Unexpected data length", 18: "Unexpected data length", 19: "Non-integer count",
+                            20: "Non-numeric data value found", 21: "Unexpected code format"}

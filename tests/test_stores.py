@@ -77,7 +77,6 @@ def test_lake_run_rerun_force(spark):
     empty = spark.createDataFrame([], "path string")
     assert run(empty) == (2, 0)
     listing = list_files(spark, out).select(F.concat(F.lit("lake/"), "path").alias("path"))
-    listing = listing.withColumn("path", F.regexp_replace("path", r"/part-[^/]*$", "/data.parquet"))
     assert run(listing) == (0, 2)
     assert run(listing, force=True) == (2, 0)
     written = spark.read.parquet(out)
