@@ -5,14 +5,13 @@ expected keys; every metro missing at least one requested year is rebuilt
 for all requested years from the raw files, merged with its other stored
 years, and its growth recomputed over that merged history (so the first
 rebuilt year keeps a real change instead of a gap). Metros with nothing
-missing keep their stored values. The missing keys and the rebuilt rows are
-checkpointed to the shared folder before the store is rewritten, so lazy
-evaluation never re-reads a store that is being replaced, and a rerun after
-a stop converges to the same store.
+missing keep their stored values. The store changes as a whole in its last step,
+so a run that stops anywhere leaves it as it was and can simply run again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +21,8 @@ from pyspark.sql import functions as F
 from housegap.operators.grid import metro_years
 from housegap.operators.wages import growth
 from housegap.sources import stores
+from housegap.sources.tables import written
+from housegap.sources.versions import current_version
 
 GROWTH = {"wages": ("Real_Total_Wages", "Change_Real_Wage"),
           "permits": ("Total_Permits", "Change_Permit")}
@@ -29,10 +30,12 @@ GROWTH = {"wages": ("Real_Total_Wages", "Change_Real_Wage"),
 
 @dataclass
 class EnsureResult:
-    """Requested slice of the updated store, rebuilt detail and missing keys."""
+    """Requested slice of the updated store, rebuilt detail (None if nothing was rebuilt) and missing keys."""
     annual: DataFrame
-    detail: DataFrame
+    detail: DataFrame | None
     missing_keys: DataFrame
+    rebuilt_metros: int
+    rows_written: int
 
 
 def missing_keys(metros: DataFrame, current: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -48,36 +51,34 @@ def rebuild_scope(metros: DataFrame, current: DataFrame, years: Sequence[int]) -
     return metros.join(counts, "Code").select("Code", "Area", "Title", "missing_years")
 
 
-def ensure_annual(spark: SparkSession, store_path: str, kind: str, metros: DataFrame,
-                  years: Sequence[int],
-                  build: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> EnsureResult:
+def ensure_annual(spark: SparkSession, store_path: str, kind: str, metros: DataFrame, years: Sequence[int],
+                  build: Callable[[DataFrame], DataFrame], roll_up: Callable[[DataFrame], DataFrame],
+                  initial: DataFrame | None = None) -> EnsureResult:
     """Make the store cover metros x years; return the requested slice.
 
-    ``build(metros_to_rebuild)`` returns (detail, annual) for those metros and
-    the requested years, computed from the raw inputs.
+    ``build`` gives the detail of some metros for the requested years from the raw
+    inputs, ``roll_up`` the annual rows of such detail. A store without any version
+    yet starts from the rows of ``initial``.
     """
     value, change = GROWTH[kind]
     years = [int(y) for y in years]
-    stored = stores.read_store(spark, store_path, kind)
+    stored = stores.read_store(spark, store_path, kind, initial)
     current = stores.current_rows(stored, kind)
     missing = missing_keys(metros, current, years).checkpoint()
-    scope = metros.join(missing.select("Code").distinct(), "Code", "left_semi")
-    detail, annual = build(scope)
-    detail = detail.checkpoint()
-    rebuilt = stores.conform(annual, kind).drop(change)
-    history = (stores.conform(current, kind)
-               .join(missing.select("Code").distinct(), "Code", "left_semi")
-               .join(rebuilt.select("Code", "Year"), ["Code", "Year"], "left_anti")
-               .drop(change))
-    merged = growth(rebuilt.unionByName(history), value, change)
-    fresh = (stores.conform(merged, kind)
-             .withColumn("written_at", F.current_timestamp()).checkpoint())
-    if not fresh.isEmpty():
-        touched = fresh.select("Year").distinct()
-        kept = (current.join(touched, "Year", "left_semi")
-                .join(fresh.select("Code", "Year"), ["Code", "Year"], "left_anti"))
-        stores.write_store(kept.unionByName(fresh).checkpoint(), store_path)
+    codes = missing.select("Code").distinct()
+    rebuilt_metros, rows_written, detail = codes.count(), 0, None
+    if rebuilt_metros:
+        detail = written(build(metros.join(codes, "Code", "left_semi")), f"{store_path}_detail-{uuid.uuid4().hex[:12]}")
+        rebuilt = stores.conform(roll_up(detail), kind).drop(change)
+        history = (stores.conform(current, kind).join(codes, "Code", "left_semi")
+                   .join(rebuilt.select("Code", "Year"), ["Code", "Year"], "left_anti").drop(change))
+        fresh = (stores.conform(growth(rebuilt.unionByName(history), value, change), kind)
+                 .withColumn("written_at", F.current_timestamp()).checkpoint())
+        rows_written = fresh.count()
+        current = current.join(codes, "Code", "left_anti").unionByName(fresh)
+    if rebuilt_metros or current_version(spark, store_path) is None or stored.count() > current.count():
+        stores.write_store(current, store_path, kind)
     after = stores.current_values(stores.read_store(spark, store_path, kind), kind)
-    requested = (after.join(metros.select("Code"), "Code", "left_semi")
-                 .filter(F.col("Year").isin(years)))
-    return EnsureResult(requested, detail, missing)
+    requested = (after.join(metros.select("Code"), "Code", "left_semi").filter(F.col("Year").isin(years))
+                 .select(*after.columns))
+    return EnsureResult(requested, detail, missing, rebuilt_metros, rows_written)

@@ -56,6 +56,17 @@ def permit_growth(annual: DataFrame) -> DataFrame:
     return growth(annual, "Total_Permits", "Change_Permit")
 
 
+def annual_from_months(detail: DataFrame) -> DataFrame:
+    """Monthly detail rolled up to annual permits with growth."""
+    return permit_growth(annual_permit_totals(detail)).select(
+        "Area", "Code", "Year", "Total_Permits", F.col("Change_Permit").cast("double"))
+
+
+def empty_months(detail: DataFrame) -> DataFrame:
+    """Metro-months without a permit total, whether suppressed or never reported."""
+    return detail.filter(F.col("Total_Permits").isNull()).select("Area", "Code", "Year", "Month")
+
+
 @dataclass
 class PermitSeries:
     """Monthly detail, annual series and the metro-months without any record."""
@@ -68,6 +79,4 @@ def annual_permit_series(metros: DataFrame, records: DataFrame,
                          years: Sequence[int] = DEFAULT_YEARS) -> PermitSeries:
     """Annual permits with growth for every metro and requested year."""
     detail = monthly_permits(metros, records, years)
-    annual = permit_growth(annual_permit_totals(detail)).select(
-        "Area", "Code", "Year", "Total_Permits", F.col("Change_Permit").cast("double"))
-    return PermitSeries(detail, annual, missing_months(metros, records, years))
+    return PermitSeries(detail, annual_from_months(detail), missing_months(metros, records, years))

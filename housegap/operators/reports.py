@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from housegap.functions.codes import area_code, code_from_area, metro_label, month_text
 from housegap.functions.ratio import null_nan
+from housegap.operators.numbering import numbered
 
 INF = float("inf")
 
@@ -96,9 +97,7 @@ def metros_by_code(metros: DataFrame, codes: DataFrame) -> DataFrame:
     ordered by Area, Title, Code with their 1-based position."""
     picked = metros.join(codes.select(F.col(codes.columns[0]).cast("long").alias("Code")),
                          "Code", "left_semi")
-    w = Window.orderBy("Area", "Title", "Code")
-    return picked.select(F.row_number().over(w).cast("long").alias("position"),
-                         "Code", "Area", "Title")
+    return numbered(picked, ["Area", "Title", "Code"], "position").select("position", "Code", "Area", "Title")
 
 
 def most_common_state(metros: DataFrame) -> DataFrame:

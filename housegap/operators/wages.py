@@ -56,30 +56,24 @@ def annual_wage_totals(quarterly: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("Total_Wages"), F.lit(0)).cast("long").alias("Total_Wages")))
 
 
-def target_cpi(price_index: DataFrame, target_year: int) -> float:
-    """The price level of the target year (one scalar fetched from a tiny table)."""
-    row = price_index.filter(F.col("year") == int(target_year)).select("cpi").first()
-    if row is None or row[0] is None:
-        raise ValueError(f"price index has no value for target year {target_year}")
-    return float(row[0])
-
-
-def real_wages(annual: DataFrame, price_index: DataFrame, target_year: int = 2024,
-               target: float | None = None) -> DataFrame:
+def real_wages(annual: DataFrame, price_index: DataFrame, target_year: int = 2024) -> DataFrame:
     """Adds Real_Total_Wages = Total_Wages * (cpi(target) / cpi(Year)); nominal without a cpi.
 
     The price index holds one row per year (a fixed-size table), so it is
-    broadcast; the multiplication order matches the published series.
+    broadcast; the multiplication order matches the published series. The job fails
+    while it runs if the target year has no price level.
     """
-    t = target if target is not None else target_cpi(price_index, target_year)
+    level = F.max(F.when(F.col("year") == int(target_year), F.col("cpi").cast("double"))).over(Window.partitionBy())
+    fail = F.raise_error(F.lit(f"price index has no value for target year {target_year}")).cast("double")
     cpi = F.broadcast(price_index.select(F.col("year").cast("long").alias("Year"),
-                                         F.col("cpi").cast("double").alias("_cpi")))
+                                         F.col("cpi").cast("double").alias("_cpi"),
+                                         F.coalesce(level, fail).alias("_target")))
     wages = F.col("Total_Wages").cast("double")
     return (annual.join(cpi, "Year", "left")
             .withColumn("Real_Total_Wages",
                         F.when(F.col("_cpi").isNull(), wages)
-                        .otherwise(wages * (F.lit(t) / F.col("_cpi"))))
-            .drop("_cpi"))
+                        .otherwise(wages * (F.col("_target") / F.col("_cpi"))))
+            .drop("_cpi", "_target"))
 
 
 def growth(df: DataFrame, value: str, out: str, by: str = "Code", order: str = "Year") -> DataFrame:
@@ -97,6 +91,18 @@ def wage_growth(annual_real: DataFrame) -> DataFrame:
     return growth(annual_real, "Real_Total_Wages", "Change_Real_Wage")
 
 
+def annual_from_quarters(detail: DataFrame, price_index: DataFrame, target_year: int = 2024) -> DataFrame:
+    """Quarterly detail rolled up to annual real wages with growth."""
+    annual = wage_growth(real_wages(annual_wage_totals(detail), price_index, target_year))
+    return annual.select("Area", "Code", "Year", "Total_Wages", F.col("Real_Total_Wages").cast("double"),
+                         F.col("Change_Real_Wage").cast("double"))
+
+
+def empty_quarters(detail: DataFrame) -> DataFrame:
+    """Metro-quarters without a wage."""
+    return detail.filter(F.col("Total_Wages").isNull()).select("Area", "Code", "Year", "Quarter")
+
+
 @dataclass
 class WageSeries:
     """Quarterly detail, annual series and the metro-quarters lacking a wage."""
@@ -110,10 +116,4 @@ def annual_wage_series(metros: DataFrame, wage_rows: DataFrame, price_index: Dat
                        target_year: int = 2024) -> WageSeries:
     """Annual real wages with growth for every metro and requested year."""
     detail = quarterly_wages(metros, wage_rows, years, quarters)
-    totals = annual_wage_totals(detail)
-    annual = wage_growth(real_wages(totals, price_index, target_year))
-    annual = annual.select("Area", "Code", "Year", "Total_Wages",
-                           F.col("Real_Total_Wages").cast("double"),
-                           F.col("Change_Real_Wage").cast("double"))
-    missing = detail.filter(F.col("Total_Wages").isNull()).select("Area", "Code", "Year", "Quarter")
-    return WageSeries(detail, annual, missing)
+    return WageSeries(detail, annual_from_quarters(detail, price_index, target_year), empty_quarters(detail))

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from housegap.operators import indices, permits, wages
+from housegap.operators import indices, permits, revisions, wages
 from housegap.plans import inputs
-from housegap.sources import marts
 from housegap.session import work_path
+from housegap.sources import marts, permit_months, stores, wage_csv, workbooks
+from housegap.sources.tables import read_table, written
 
 
 def wage_series(spark: SparkSession, root: str) -> wages.WageSeries:
@@ -22,14 +23,69 @@ def permit_series(spark: SparkSession, root: str) -> permits.PermitSeries:
                                         inputs.permit_records(spark, root), inputs.ANALYSIS_YEARS)
 
 
-def annual_wage_series(spark: SparkSession, root: str) -> DataFrame:
-    """Annual real wages with year-over-year growth per metro, 2014-2024."""
-    return wage_series(spark, root).annual
+def quarterly_wages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Metro-quarter wage totals for every metro, 2014-2024, all quarters.
 
+    Written to ``out_dir`` with the table ``missing_quarters``, which lists those without a wage.
+    """
+    out = out_dir or work_path(spark, "wage_series")
+    detail = written(wage_series(spark, root).detail, f"{out}/quarters")
+    written(wages.empty_quarters(detail), f"{out}/missing_quarters")
+    return detail
+
+
+def monthly_permits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Metro-month permit totals for every metro, 2014-2024.
+
+    Written to ``out_dir`` with the table ``missing_months``, which lists those without a total.
+    """
+    out = out_dir or work_path(spark, "permit_series")
+    detail = written(permit_series(spark, root).detail, f"{out}/months")
+    written(permits.empty_months(detail), f"{out}/missing_months")
+    return detail
+
+
+def annual_wage_series(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Annual real wages with year-over-year growth per metro, 2014-2024, beside their written detail."""
+    return wages.annual_from_quarters(quarterly_wages(spark, root, out_dir), inputs.price_index(spark, root),
+                                      inputs.TARGET_YEAR)
+
+
+def annual_permit_series(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Annual permits from both report eras with growth per metro, 2014-2024, beside their written detail."""
+    return permits.annual_from_months(monthly_permits(spark, root, out_dir))
+
+
+def coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Wage quarters and permit months behind each metro-year, which tell real zeros from gaps."""
+    return revisions.coverage(wage_series(spark, root).detail, permit_series(spark, root).detail)
+
+
+def store_drift_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored against freshly built annual totals: stale keys that a refresh would never notice."""
+    held = {kind: stores.current_values(read_table(spark, root, table), kind)
+            for kind, table in (("wages", "annual_wage_store"), ("permits", "annual_permit_store"))}
+    return (revisions.store_drift(held["wages"], wage_series(spark, root).annual, "wages", "Total_Wages")
+            .unionByName(revisions.store_drift(held["permits"], permit_series(spark, root).annual, "permits",
+                                               "Total_Permits")))
+
+
+def revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Totals and zoning pressure per metro-year before and after revised wage files and workbooks."""
+    out = work_path(spark, "revisions")
+    quarters, months = quarterly_wages(spark, root, out), monthly_permits(spark, root, out)
+    lines = wage_csv.wage_csv_lines(read_table(spark, root, "wage_csv_files"))
+    grid = written(workbooks.read_workbooks(read_table(spark, root, "permit_workbooks")), f"{out}/cells")
+    records = permit_months.sheet_month_records(grid.filter("problem IS NULL"))
+    new_quarters = revisions.apply_revisions(quarters, revisions.revised_quarters(lines),
+                                             ["Code", "Year", "Quarter"], "Total_Wages")
+    new_months = revisions.apply_revisions(months, permits.first_record_per_month(records),
+                                           ["Code", "Year", "Month"], "Total_Permits")
 
-def annual_permit_series(spark: SparkSession, root: str) -> DataFrame:
-    """Annual permits from both report eras with growth per metro, 2014-2024."""
-    return permit_series(spark, root).annual
+    def metrics(by_quarter: DataFrame, by_month: DataFrame) -> DataFrame:
+        annual = wages.annual_from_quarters(by_quarter, inputs.price_index(spark, root), inputs.TARGET_YEAR)
+        return indices.zoning_pressure(annual, permits.annual_from_months(by_month))
+    return revisions.impact(metrics(quarters, months), metrics(new_quarters, new_months))
 
 
 def annual_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,8 @@ from housegap.operators.incremental import rebuild_scope as _rebuild_scope
 from housegap.plans import analysis, inputs, warehouse
 from housegap.session import work_path
 from housegap.sources import (cache_listing, permit_months, permit_sheets, permit_text, stores,
-                              wage_files)
-from housegap.sources.tables import read_table, table_path
+                              wage_csv, wage_files, workbooks)
+from housegap.sources.tables import read_table, table_path, written
 
 
 # ---- wage files ---------------------------------------------------------------
@@ -28,14 +28,15 @@ def first_row_per_key(spark: SparkSession, root: str) -> DataFrame:
     return wage_files.first_metro_total(inputs.wage_rows(spark, root))
 
 
-def quarterly_wages(spark: SparkSession, root: str) -> DataFrame:
-    """Metro-quarter wage totals for every metro, 2014-2024, all quarters."""
-    return wages.quarterly_wages(inputs.metros(spark, root), inputs.wage_rows(spark, root),
-                                 inputs.ANALYSIS_YEARS, inputs.ALL_QUARTERS)
+def annual_wage_totals(spark: SparkSession, root: str) -> DataFrame:
+    return wages.annual_wage_totals(analysis.wage_series(spark, root).detail)
 
 
-def annual_wage_totals(spark: SparkSession, root: str) -> DataFrame:
-    return wages.annual_wage_totals(quarterly_wages(spark, root))
+def wage_csv_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of all downloaded wage CSV files; ``unusable_files`` in ``out_dir`` names those that lack columns."""
+    files = read_table(spark, root, "wage_csv_files")
+    written(wage_csv.unusable_files(files), f"{out_dir or work_path(spark, 'wage_csv')}/unusable_files")
+    return wage_csv.wage_csv_lines(files)
 
 
 def quarter_months(spark: SparkSession, root: str) -> DataFrame:
@@ -62,21 +63,26 @@ def permit_text_records(spark: SparkSession, root: str) -> DataFrame:
     return permit_text.text_records(_reports(spark, root))
 
 
-def permit_text_typed(spark: SparkSession, root: str) -> DataFrame:
-    return permit_text.typed_records(permit_text.text_records(_reports(spark, root)))
+def permit_text_typed(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Valid report records, typed; the invalid ones go to the table ``rejects`` in ``out_dir``."""
+    out = out_dir or work_path(spark, "permit_text")
+    records = written(permit_text.text_records(_reports(spark, root)), f"{out}/records")
+    written(permit_text.rejected_records(records).select("path", "line_no", "reason"), f"{out}/rejects")
+    return permit_text.typed_records(records)
 
 
 def permit_text_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Write the invalid records as a quarantine table and return it: path, line_no, reason."""
     rejects = permit_text.rejected_records(permit_text.text_records(_reports(spark, root)))
-    out = work_path(spark, "permit_text_rejects")
-    rejects.select("path", "line_no", "reason").write.parquet(out)
-    return spark.read.parquet(out)
+    return written(rejects.select("path", "line_no", "reason"), work_path(spark, "permit_text_rejects"))
 
 
-def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Workbook grids: path, row_no, cells, width (number of cells)."""
-    return _grid(spark, root).withColumn("width", F.size("cells").cast("long"))
+def workbook_cells(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """First sheets of all workbooks (path, row_no, cells); ``unreadable_files`` in ``out_dir`` names the others."""
+    out = out_dir or work_path(spark, "workbooks")
+    rows = written(workbooks.read_workbooks(read_table(spark, root, "permit_workbooks")), f"{out}/rows")
+    written(rows.filter("problem IS NOT NULL").select("path", "problem"), f"{out}/unreadable_files")
+    return rows.filter("problem IS NULL").select("path", "row_no", "cells")
 
 
 def sheet_header_locate(spark: SparkSession, root: str) -> DataFrame:
@@ -91,10 +97,12 @@ def required_columns(spark: SparkSession, root: str) -> DataFrame:
     return permit_sheets.missing_required(_grid(spark, root))
 
 
-def permit_month_normalize(spark: SparkSession, root: str) -> DataFrame:
-    """The normalised month table, months already converted flagged."""
+def permit_month_normalize(spark: SparkSession, root: str, out_dir: str | None = None,
+                           force: bool = False) -> DataFrame:
+    """The normalised month table, months already converted flagged; month files and reports go to ``out_dir``."""
     return permit_months.normalize(_reports(spark, root), _grid(spark, root),
-                                   read_table(spark, root, "cache_files").select("path"))
+                                   read_table(spark, root, "cache_files").select("path"),
+                                   out_dir or work_path(spark, "permit_months"), force)
 
 
 def permit_month_files(spark: SparkSession, root: str, out_dir: str, force: bool = False) -> DataFrame:
@@ -110,11 +118,6 @@ def permit_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     return permit_months.scan_month_files(spark, out).select(*permit_months.NORMALIZED_COLUMNS)
 
 
-def monthly_permits(spark: SparkSession, root: str) -> DataFrame:
-    return permits.monthly_permits(inputs.metros(spark, root), inputs.permit_records(spark, root),
-                                   inputs.ANALYSIS_YEARS)
-
-
 def missing_wage_quarters(spark: SparkSession, root: str) -> DataFrame:
     """Metro-quarters of 2014-2024 without a metro-level wage row, which later count as no wages."""
     return wages.missing_quarters(inputs.metros(spark, root), inputs.wage_rows(spark, root),
@@ -122,7 +125,7 @@ def missing_wage_quarters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annual_permit_totals(spark: SparkSession, root: str) -> DataFrame:
-    return permits.annual_permit_totals(monthly_permits(spark, root))
+    return permits.annual_permit_totals(analysis.permit_series(spark, root).detail)
 
 
 def missing_permit_months(spark: SparkSession, root: str) -> DataFrame:

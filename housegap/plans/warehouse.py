@@ -3,112 +3,110 @@ key, the metro dimension replaced with its sanity checks, and the raw lake."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housegap.operators import incremental, indices, permits, quality, wages
+from housegap.operators.numbering import numbered
 from housegap.plans import inputs
 from housegap.session import work_path
 from housegap.sources import cache_listing, lake, marts, metro_dim, stores
-from housegap.sources.tables import read_table
+from housegap.sources.tables import read_table, written
 
+log = logging.getLogger(__name__)
 
-def seeded_store(spark: SparkSession, root: str, kind: str, store_dir: str | None = None) -> str:
-    """A managed store folder holding every row of the given annual table."""
-    table = "annual_wage_store" if kind == "wages" else "annual_permit_store"
-    path = store_dir or work_path(spark, f"{kind}_store")
-    stores.seed_store(read_table(spark, root, table), path, kind)
-    return path
 
+def ensure_wages(spark: SparkSession, root: str, store_path: str, years=inputs.ANALYSIS_YEARS,
+                 quarters=inputs.ALL_QUARTERS, wage_rows: DataFrame | None = None,
+                 initial: DataFrame | None = None) -> incremental.EnsureResult:
+    """Make the wage store cover all metros and the given years, from the folder's wage lines or the given ones."""
+    rows = inputs.wage_rows(spark, root) if wage_rows is None else wage_rows
+    prices = inputs.price_index(spark, root)
+    return incremental.ensure_annual(
+        spark, store_path, "wages", inputs.metros(spark, root), years,
+        lambda scope: wages.quarterly_wages(scope, rows, years, quarters),
+        lambda detail: wages.annual_from_quarters(detail, prices, inputs.TARGET_YEAR), initial)
 
-def _wage_builder(spark: SparkSession, root: str, years, quarters):
-    def build(scope: DataFrame):
-        s = wages.annual_wage_series(scope, inputs.wage_rows(spark, root),
-                                     inputs.price_index(spark, root), years, quarters,
-                                     inputs.TARGET_YEAR)
-        return s.detail, s.annual
-    return build
 
+def ensure_permits(spark: SparkSession, root: str, store_path: str, years=inputs.ANALYSIS_YEARS,
+                   initial: DataFrame | None = None) -> incremental.EnsureResult:
+    """Make the permit store cover all metros and the given years."""
+    return incremental.ensure_annual(
+        spark, store_path, "permits", inputs.metros(spark, root), years,
+        lambda scope: permits.monthly_permits(scope, inputs.permit_records(spark, root), years),
+        permits.annual_from_months, initial)
 
-def _permit_builder(spark: SparkSession, root: str, years):
-    def build(scope: DataFrame):
-        s = permits.annual_permit_series(scope, inputs.permit_records(spark, root), years)
-        return s.detail, s.annual
-    return build
 
+def ensure_annual_wages(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Incremental annual wages. A new store starts from the stored wage table."""
+    return ensure_wages(spark, root, store_path or work_path(spark, "wages_store"),
+                        initial=read_table(spark, root, "annual_wage_store")).annual
 
-def ensure_wages(spark: SparkSession, root: str, store_path: str,
-                 years=inputs.ANALYSIS_YEARS, quarters=inputs.ALL_QUARTERS) -> incremental.EnsureResult:
-    return incremental.ensure_annual(spark, store_path, "wages", inputs.metros(spark, root), years,
-                                     _wage_builder(spark, root, years, quarters))
 
+def ensure_annual_permits(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Incremental annual permits. A new store starts from the stored permit table."""
+    return ensure_permits(spark, root, store_path or work_path(spark, "permits_store"),
+                          initial=read_table(spark, root, "annual_permit_store")).annual
 
-def ensure_permits(spark: SparkSession, root: str, store_path: str,
-                   years=inputs.ANALYSIS_YEARS) -> incremental.EnsureResult:
-    return incremental.ensure_annual(spark, store_path, "permits", inputs.metros(spark, root), years,
-                                     _permit_builder(spark, root, years))
 
+def refresh_stores(spark: SparkSession, root: str, store_dir: str, years=inputs.ANALYSIS_YEARS,
+                   wage_rows: DataFrame | None = None, initial_wages: DataFrame | None = None,
+                   initial_permits: DataFrame | None = None) -> tuple[incremental.EnsureResult, incremental.EnsureResult]:
+    """Bring both annual stores of ``store_dir`` up to date and add what was done to its ``refreshes`` table."""
+    w = ensure_wages(spark, root, f"{store_dir}/wages", years, wage_rows=wage_rows, initial=initial_wages)
+    p = ensure_permits(spark, root, f"{store_dir}/permits", years, initial=initial_permits)
+    done = [(kind, r.rebuilt_metros, min(years), max(years), r.rows_written) for kind, r in (("wages", w), ("permits", p))]
+    (spark.createDataFrame(done, "store string, metros bigint, first_year bigint, last_year bigint, rows_written bigint")
+     .withColumn("refreshed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{store_dir}/refreshes"))
+    return w, p
 
-def ensure_annual_wages(spark: SparkSession, root: str) -> DataFrame:
-    """Incremental annual wages over a store seeded from the stored wage table."""
-    return ensure_wages(spark, root, seeded_store(spark, root, "wages")).annual
 
+def publish(spark: SparkSession, mart_dir: str, batches: dict[str, DataFrame | None]) -> DataFrame:
+    """Replace by key in the marts; an empty detail batch leaves its mart as it was.
 
-def ensure_annual_permits(spark: SparkSession, root: str) -> DataFrame:
-    """Incremental annual permits over a store seeded from the stored permit table."""
-    return ensure_permits(spark, root, seeded_store(spark, root, "permits")).annual
-
-
-@dataclass
-class PublishReport:
-    summary: DataFrame
-    annual: DataFrame
-    cumulative: DataFrame
-
-
-def publish(spark: SparkSession, mart_dir: str, annual: DataFrame, cumulative: DataFrame,
-            wage_detail: DataFrame | None, permit_detail: DataFrame | None) -> PublishReport:
-    """Replace by key in the four marts; detail batches that are empty are skipped."""
+    ``batches`` maps mart names to stored tables. Returns one row per mart: mart,
+    action, deleted, inserted, rows.
+    """
     marts.init_marts(spark, mart_dir)
     done = []
-    batches = [("annual_metrics", annual), ("cumulative_metrics", cumulative),
-               ("wages_metrics", wage_detail), ("permits_metrics", permit_detail)]
-    for name, batch in batches:
-        if batch is None or batch.isEmpty():
-            done.append((name, "skipped"))
-            continue
-        marts.replace_by_key(spark, mart_dir, name, batch)
-        done.append((name, "replaced"))
-    rows = [(n, a, marts.read_mart(spark, mart_dir, n).count()) for n, a in done]
-    summary = spark.createDataFrame(rows, "mart string, action string, rows bigint")
-    return PublishReport(summary, marts.read_mart(spark, mart_dir, "annual_metrics"),
-                         marts.read_mart(spark, mart_dir, "cumulative_metrics"))
-
-
-def publish_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Publish annual and cumulative metrics built from the current stores.
-
-    Nothing is rebuilt here, so both detail batches are empty and skipped.
-    Returns one row per mart: mart, action, rows.
-    """
-    w = stores.current_values(read_table(spark, root, "annual_wage_store"), "wages")
-    p = stores.current_values(read_table(spark, root, "annual_permit_store"), "permits")
-    annual = indices.zoning_pressure(w, p)
-    cumulative = indices.structural_gap(w, p, inputs.BASE_YEAR)
-    return publish(spark, work_path(spark, "marts"), annual, cumulative, None, None).summary
-
-
-def analysis_refresh(spark: SparkSession, root: str, mart_dir: str | None = None) -> DataFrame:
+    for name, batch in batches.items():
+        if name in marts.DETAIL_MARTS and (batch is None or batch.isEmpty()):
+            done.append((name, "skipped", 0, 0, marts.read_mart(spark, mart_dir, name).count()))
+        else:
+            done.append((name, "replaced", *marts.replace_by_key(spark, mart_dir, name, batch)))
+    return spark.createDataFrame(done, "mart string, action string, deleted bigint, inserted bigint, rows bigint")
+
+
+def publish_fresh(spark: SparkSession, root: str, mart_dir: str) -> DataFrame:
+    """Build both indices and both details from the raw files and publish them."""
+    out = work_path(spark, "batches")
+    quarters = written(wages.quarterly_wages(inputs.metros(spark, root), inputs.wage_rows(spark, root),
+                                             inputs.ANALYSIS_YEARS, inputs.ALL_QUARTERS), f"{out}/quarters")
+    months = written(permits.monthly_permits(inputs.metros(spark, root), inputs.permit_records(spark, root),
+                                             inputs.ANALYSIS_YEARS), f"{out}/months")
+    w = wages.annual_from_quarters(quarters, inputs.price_index(spark, root), inputs.TARGET_YEAR)
+    p = permits.annual_from_months(months)
+    return publish(spark, mart_dir, {
+        "annual_metrics": written(indices.zoning_pressure(w, p), f"{out}/annual"),
+        "cumulative_metrics": written(indices.structural_gap(w, p, inputs.BASE_YEAR), f"{out}/cumulative"),
+        "wages_metrics": quarters, "permits_metrics": months})
+
+
+def analysis_refresh(spark: SparkSession, root: str, store_dir: str | None = None,
+                     mart_dir: str | None = None) -> DataFrame:
     """Full run: ensure both stores, compute both indices, publish the four marts."""
-    ew = ensure_wages(spark, root, seeded_store(spark, root, "wages"))
-    ep = ensure_permits(spark, root, seeded_store(spark, root, "permits"))
-    annual = indices.zoning_pressure(ew.annual, ep.annual)
-    cumulative = indices.structural_gap(ew.annual, ep.annual, inputs.BASE_YEAR)
-    rep = publish(spark, mart_dir or work_path(spark, "marts"), annual, cumulative,
-                  ew.detail, ep.detail)
-    return rep.annual
+    out = work_path(spark, "refresh")
+    w, p = refresh_stores(spark, root, store_dir or f"{out}/stores",
+                          initial_wages=read_table(spark, root, "annual_wage_store"),
+                          initial_permits=read_table(spark, root, "annual_permit_store"))
+    annual = written(indices.zoning_pressure(w.annual, p.annual), f"{out}/annual")
+    cumulative = written(indices.structural_gap(w.annual, p.annual, inputs.BASE_YEAR), f"{out}/cumulative")
+    publish(spark, mart_dir or f"{out}/marts", {"annual_metrics": annual, "cumulative_metrics": cumulative,
+                                                "wages_metrics": w.detail, "permits_metrics": p.detail})
+    return annual
 
 
 @dataclass
@@ -122,8 +120,8 @@ class WarehouseReport:
 
 def metro_csv_lines(metros: DataFrame) -> DataFrame:
     """The dimension rendered as its unquoted CSV text: line_no (header is 1), line."""
-    body = metros.select(
-        (F.row_number().over(Window.orderBy("Code")) + 1).cast("long").alias("line_no"),
+    body = numbered(metros, ["Code"], "_place").select(
+        (F.col("_place") + 1).alias("line_no"),
         F.concat_ws(",", F.col("Code").cast("string"), "Area", "Title").alias("line"))
     header = metros.sparkSession.createDataFrame([(1, "Code,Area,Title")], "line_no long, line string")
     return header.unionByName(body)
@@ -133,10 +131,10 @@ def rebuild_warehouse(spark: SparkSession, root: str, out_dir: str | None = None
     """Replace the dimension, run its checks (reported, never fatal), create missing marts."""
     out = out_dir or work_path(spark, "warehouse")
     dim = metro_dim.replace_dimension(spark, inputs.metros(spark, root), f"{out}/dim_metro_full")
-    report = WarehouseReport(dim, quality.dim_row_count(dim),
-                             quality.csv_shape_findings(metro_csv_lines(dim)),
-                             metro_dim.sample(dim), marts.init_marts(spark, f"{out}/marts"))
-    return report
+    return WarehouseReport(dim, written(quality.dim_row_count(dim), f"{out}/dimension_size"),
+                           written(quality.csv_shape_findings(metro_csv_lines(dim)), f"{out}/csv_findings"),
+                           written(metro_dim.sample(dim), f"{out}/dimension_sample"),
+                           marts.init_marts(spark, f"{out}/marts"))
 
 
 def warehouse_rebuild(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +142,10 @@ def warehouse_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metro_dimension_load(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the stored dimension with the typed metro table and return it."""
-    return metro_dim.replace_dimension(spark, inputs.metros(spark, root),
-                                       work_path(spark, "dim_metro_full"))
+    """Replace the stored dimension with the typed metro table, log its size and a sample, and return it."""
+    dim = metro_dim.replace_dimension(spark, inputs.metros(spark, root), work_path(spark, "dim_metro_full"))
+    log.info("metro dimension: %d rows, such as %s", dim.count(), metro_dim.sample(dim).collect())
+    return dim
 
 
 def write_manifest(spark: SparkSession, listing: DataFrame, out_dir: str) -> tuple[DataFrame, int]:

@@ -1,7 +1,6 @@
 """The four marts: annual metrics, cumulative metrics, wage detail and permit
-detail. Each is a Parquet dataset partitioned by Year under one folder, with a
-declared schema and key; replacing rows by key rewrites only the touched Year
-partitions (dynamic partition overwrite)."""
+detail. Each has a declared schema and key and changes as a whole or not at all:
+every write adds a version to its folder (see ``versions``)."""
 
 from __future__ import annotations
 
@@ -9,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from housegap.sources.versions import current_version, write_version
+
 L, D, S = T.LongType(), T.DoubleType(), T.StringType()
 
 
@@ -36,7 +37,8 @@ MART_KEYS = {
     "wages_metrics": ("Code", "Year", "Quarter"),
     "permits_metrics": ("Code", "Year", "Quarter", "Month"),
 }
-PARTITION_COLUMN = "Year"
+# Marts of quarterly and monthly detail, which a run without rebuilt detail leaves alone.
+DETAIL_MARTS = ("wages_metrics", "permits_metrics")
 
 
 def mart_path(out_dir: str, name: str) -> str:
@@ -48,55 +50,47 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMAS[name]])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Read a mart with its declared schema (Year restored from the partition folders)."""
-    return conform(spark.read.schema(MART_SCHEMAS[name]).parquet(mart_path(out_dir, name)), name)
+    """Read a mart with its declared schema; one that doesn't exist is empty."""
+    latest = current_version(spark, mart_path(out_dir, name))
+    if latest is None:
+        return spark.createDataFrame([], MART_SCHEMAS[name])
+    return spark.read.schema(MART_SCHEMAS[name]).parquet(latest)
 
 
 def write_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Overwrite the touched Year partitions of a mart with ``df`` and read it back."""
-    (conform(df, name).hint("rebalance", PARTITION_COLUMN)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(mart_path(out_dir, name)))
+    """Replace a whole mart by ``df`` and read it back."""
+    write_version(conform(df, name), mart_path(out_dir, name))
     return read_mart(spark, out_dir, name)
 
 
 def init_marts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Create each mart that does not exist as an empty typed table; keep existing ones.
+    """Create each missing mart as an empty typed table; existing ones keep their rows.
 
-    Returns one row per mart: mart, created, rows.
+    Returns one row per mart and column: mart, position (from 1), column_name,
+    column_type, created and rows (of the mart).
     """
-    status = []
+    report = []
     for name, schema in MART_SCHEMAS.items():
-        path = mart_path(out_dir, name)
-        created = not _exists(spark, path)
+        created = current_version(spark, mart_path(out_dir, name)) is None
         if created:
-            (spark.createDataFrame([], schema).write.mode("errorifexists")
-             .partitionBy(PARTITION_COLUMN).parquet(path))
-        status.append((name, created, path))
-    rows = [(n, c, spark.read.schema(MART_SCHEMAS[n]).parquet(p).count()) for n, c, p in status]
-    return spark.createDataFrame(rows, "mart string, created boolean, rows bigint")
+            write_mart(spark, spark.createDataFrame([], schema), out_dir, name)
+        rows = read_mart(spark, out_dir, name).count()
+        report += [(name, i, f.name, f.dataType.simpleString(), created, rows) for i, f in enumerate(schema, start=1)]
+    return spark.createDataFrame(report, "mart string, position bigint, column_name string, "
+                                         "column_type string, created boolean, rows bigint")
 
 
-def replace_by_key(spark: SparkSession, out_dir: str, name: str, batch: DataFrame) -> DataFrame:
-    """Replace the mart rows whose key occurs in ``batch`` by all batch rows.
+def replace_by_key(spark: SparkSession, out_dir: str, name: str, batch: DataFrame) -> tuple[int, int, int]:
+    """Replace the mart rows whose key occurs in ``batch`` by all batch rows, repeats included.
 
-    Batch duplicates are kept. Only the Year partitions that the batch touches
-    are rewritten; the new partition content is checkpointed to the shared
-    folder first, so the overwrite never reads the files it replaces.
+    ``batch`` is read more than once, so it should be a stored table. Returns how many
+    rows were deleted and inserted, and how many the mart has now.
     """
     keys = list(MART_KEYS[name])
     batch = conform(batch, name)
-    target = read_mart(spark, out_dir, name)
-    years = batch.select(PARTITION_COLUMN).distinct()
-    touched = target.join(years, PARTITION_COLUMN, "left_semi")
-    survivors = touched.join(batch.select(*keys).distinct(), keys, "left_anti")
-    new_parts = survivors.unionByName(batch).checkpoint()
-    return write_mart(spark, new_parts, out_dir, name)
+    before = read_mart(spark, out_dir, name)
+    survivors = before.join(batch.select(*keys).distinct(), keys, "left_anti").select(*before.columns)
+    held, inserted = before.count(), batch.count()
+    after = write_mart(spark, survivors.unionByName(batch), out_dir, name).count()
+    return held + inserted - after, inserted, after

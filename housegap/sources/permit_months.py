@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housegap.sources import permit_sheets, permit_text
+from housegap.sources.tables import written
 
 # Last month published as a fixed-width report; later months are workbooks.
 LAST_TEXT_MONTH = (2019, 10)
@@ -35,7 +36,11 @@ def _group(path_col="path"):
 
 def text_month_records(report_files: DataFrame) -> DataFrame:
     """Typed text-era records as normalised rows with origin columns."""
-    typed = permit_text.typed_records(permit_text.text_records(report_files))
+    return typed_month_records(permit_text.typed_records(permit_text.text_records(report_files)))
+
+
+def typed_month_records(typed: DataFrame) -> DataFrame:
+    """Typed report records as normalised rows with origin columns."""
     y = F.regexp_extract("path", permit_text.TEXT_FILE_PATTERN, 1).try_cast("long")
     m = F.regexp_extract("path", permit_text.TEXT_FILE_PATTERN, 2).try_cast("long")
     return (typed.select(
@@ -72,7 +77,11 @@ def month_records(report_files: DataFrame, grid: DataFrame,
 
     Columns: Year, Month, CBSA, Name, Total, converted, group, path, ord.
     """
-    recs = text_month_records(report_files).unionByName(sheet_month_records(grid))
+    return flag_converted(text_month_records(report_files).unionByName(sheet_month_records(grid)), cache_files)
+
+
+def flag_converted(recs: DataFrame, cache_files: DataFrame | None) -> DataFrame:
+    """Add whether the record's month has a normalised file in the listing."""
     if cache_files is None:
         return recs.withColumn("converted", F.lit(False))
     done = converted_months(cache_files).withColumn("converted", F.lit(True))
@@ -80,9 +89,21 @@ def month_records(report_files: DataFrame, grid: DataFrame,
             .withColumn("converted", F.coalesce("converted", F.lit(False))))
 
 
-def normalize(report_files: DataFrame, grid: DataFrame, cache_files: DataFrame) -> DataFrame:
-    """The normalised month table: Year, Month, CBSA, Name, Total, converted."""
-    return month_records(report_files, grid, cache_files).select(*NORMALIZED_COLUMNS, "converted")
+def normalize(report_files: DataFrame, grid: DataFrame, cache_files: DataFrame, out_dir: str,
+              force: bool = False) -> DataFrame:
+    """The normalised month table: Year, Month, CBSA, Name, Total, converted.
+
+    Leaves these tables in ``out_dir``: ``months`` (one file per month and group, converted
+    months skipped unless forced), ``rejects`` (invalid report records with the reason) and
+    ``failed_files`` (workbooks that lack required columns and so give no records).
+    """
+    parsed = written(permit_text.text_records(report_files), f"{out_dir}/report_records")
+    written(permit_text.rejected_records(parsed).select("path", "line_no", "reason"), f"{out_dir}/rejects")
+    written(permit_sheets.missing_required(grid), f"{out_dir}/failed_files")
+    both = typed_month_records(permit_text.typed_records(parsed)).unionByName(sheet_month_records(grid))
+    records = written(flag_converted(both, cache_files), f"{out_dir}/records")
+    write_month_files(records, f"{out_dir}/months", force)
+    return records.select(*NORMALIZED_COLUMNS, "converted")
 
 
 def write_month_files(records: DataFrame, out_dir: str, force: bool = False) -> DataFrame:

@@ -40,17 +40,25 @@ def _is_marker(c):
 
 
 def header_rows(grid: DataFrame) -> DataFrame:
-    """Per path, the header row: least row_no with a marker cell, else row 6."""
-    return grid.groupBy("path").agg(
-        F.coalesce(F.min(F.when(F.exists("cells", _is_marker), F.col("row_no"))),
-                   F.lit(FALLBACK_HEADER_ROW).cast("long")).alias("header_row_no"))
+    """Per path, the header row and its cells: least row_no with a marker cell, else row 6.
+
+    Only rows that can be headers are aggregated. Paths with neither are left out.
+    """
+    marked = F.when(F.exists("cells", _is_marker), F.col("row_no").cast("long"))
+    sixth = F.col("row_no") == FALLBACK_HEADER_ROW
+    found = (grid.filter(marked.isNotNull() | sixth).groupBy("path")
+             .agg(F.min(marked).alias("row"), F.min_by("cells", marked).alias("cells"),
+                  F.max(F.when(sixth, F.col("cells"))).alias("sixth")))
+    return found.select("path", F.coalesce("row", F.lit(FALLBACK_HEADER_ROW).cast("long")).alias("header_row_no"),
+                        F.when(F.col("row").isNull(), F.col("sixth")).otherwise(F.col("cells")).alias("cells"))
 
 
 def header_locate(grid: DataFrame) -> DataFrame:
     """Rows below each path's header: path, header_row_no, row_no, cells."""
-    return (grid.join(header_rows(grid), "path")
-            .filter(F.col("row_no") > F.col("header_row_no"))
-            .select("path", "header_row_no", F.col("row_no").cast("long").alias("row_no"), "cells"))
+    header = F.coalesce("header_row_no", F.lit(FALLBACK_HEADER_ROW).cast("long"))
+    return (grid.join(header_rows(grid).select("path", "header_row_no"), "path", "left")
+            .filter(F.col("row_no") > header)
+            .select("path", header.alias("header_row_no"), F.col("row_no").cast("long").alias("row_no"), "cells"))
 
 
 def _unique_names(cells):
@@ -68,10 +76,7 @@ def _unique_names(cells):
 
 def header_names(grid: DataFrame) -> DataFrame:
     """Per path with a header row present: path, header_row_no, names (array)."""
-    hdr = header_rows(grid).withColumnRenamed("header_row_no", "row_no")
-    return (grid.join(hdr, ["path", "row_no"])
-            .select("path", F.col("row_no").alias("header_row_no"),
-                    _unique_names(F.col("cells")).alias("names")))
+    return header_rows(grid).select("path", "header_row_no", _unique_names(F.col("cells")).alias("names"))
 
 
 def column_names(grid: DataFrame) -> DataFrame:

@@ -84,8 +84,9 @@ def text_records(files: DataFrame) -> DataFrame:
         .select("path", F.expr(kept).alias("kept"))
         .select("path", F.expr(flagged).alias("flagged"))
         .select("path", F.expr(pairs).alias("pairs"))
-        .select("path", F.expr(emit).alias("records"))
-        .select("path", F.inline("records"))
+        # The records stay an expression of the generator: from a column, Spark would infer
+        # a filter on its size and run the whole parse a second time for it.
+        .select("path", F.expr(f"inline({emit})"))
     )
 
 

@@ -1,11 +1,10 @@
 """Annual stores: the wage and permit tables written by earlier runs.
 
-A store is a Parquet dataset partitioned by Year, holding every row ever
-written with its ``written_at`` time. Readers see the *current* store: per
-(Code, Year) the row written last (ties broken by the larger values), chosen
+A store holds rows with their ``written_at`` time. Readers see the *current* store:
+per (Code, Year) the row written last (ties broken by the larger values), chosen
 with a grouped max over a struct so the choice is deterministic and the
-aggregate is partial before its shuffle. Upserts rewrite only the Year
-partitions they touch, from content checkpointed to the shared folder first.
+aggregate is partial before its shuffle. A store has one small row per metro and
+year, so every update writes a whole new version (see ``versions``).
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from housegap.functions.ratio import null_nan
+from housegap.sources.versions import current_version, write_version
 
 L, D, S, TS = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampType()
 KEYS = ("Code", "Year")
@@ -74,43 +74,33 @@ def current_values(rows: DataFrame, kind: str) -> DataFrame:
     return cur.withColumn(change, null_nan(change))
 
 
-def write_store(df: DataFrame, path: str) -> None:
-    """Overwrite the Year partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.hint("rebalance", "Year").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("Year").parquet(path))
+def read_store(spark: SparkSession, path: str, kind: str, initial: DataFrame | None = None) -> DataFrame:
+    """All stored rows (with written_at). A store without any version yet holds ``initial``, or nothing."""
+    latest = current_version(spark, path)
+    if latest:
+        return conform(spark.read.parquet(latest), kind, keep_written_at=True)
+    if initial is not None:
+        return conform(initial, kind, keep_written_at=True)
+    return spark.createDataFrame([], with_written_at(STORE_SCHEMAS[kind]))
 
 
-def read_store(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """All stored rows (with written_at); empty when the store does not exist."""
-    schema = with_written_at(STORE_SCHEMAS[kind])
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return conform(spark.read.parquet(path), kind, keep_written_at=True)
-
-
-def seed_store(rows: DataFrame, path: str, kind: str) -> None:
-    """Import an annual table (all rows, with written_at) as a managed store."""
-    write_store(conform(rows, kind, keep_written_at=True), path)
+def write_store(rows: DataFrame, path: str, kind: str) -> None:
+    """Replace the whole store by ``rows``, which may come from the store itself."""
+    write_version(conform(rows, kind, keep_written_at=True), path)
 
 
 def upsert_keep_last(spark: SparkSession, path: str, batch: DataFrame, kind: str) -> DataFrame:
-    """Append ``batch`` and keep the last written row per key in the touched partitions.
+    """Append ``batch`` and keep the last written row per key; returns the store.
 
     Batch rows without ``written_at`` are stamped with the current time. Among
     rows of equal written_at, batch rows count as written after stored rows.
-    Only the Year partitions present in the batch are rewritten; their new
-    content is checkpointed to the shared folder before the overwrite, so the
-    write never reads the files it replaces. Returns the current store.
     """
     if "written_at" not in batch.columns:
         batch = batch.withColumn("written_at", F.current_timestamp())
     batch = conform(batch, kind, keep_written_at=True).withColumn("_batch", F.lit(1))
-    stored = read_store(spark, path, kind)
-    touched = (stored.join(batch.select("Year").distinct(), "Year", "left_semi")
-               .withColumn("_batch", F.lit(0)))
-    merged = last_written(touched.unionByName(batch), kind, order_first=("written_at", "_batch"))
-    write_store(merged.checkpoint(), path)
-    return current_rows(read_store(spark, path, kind), kind)
+    stored = read_store(spark, path, kind).withColumn("_batch", F.lit(0))
+    write_store(last_written(stored.unionByName(batch), kind, order_first=("written_at", "_batch")), path, kind)
+    return read_store(spark, path, kind)
 
 
 def replace_by_key(target: DataFrame, batch: DataFrame, keys=KEYS) -> DataFrame:
@@ -121,9 +111,7 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys=KEYS) -> DataFrame:
 
 
 def replace_by_key_in_store(spark: SparkSession, path: str, batch: DataFrame, kind: str) -> DataFrame:
-    """Replace by key inside a stored dataset, rewriting only the touched Year partitions."""
+    """Replace by key inside a store, which changes as a whole or not at all."""
     batch = conform(batch, kind, keep_written_at=True)
-    stored = read_store(spark, path, kind)
-    touched = stored.join(batch.select("Year").distinct(), "Year", "left_semi")
-    write_store(replace_by_key(touched, batch).checkpoint(), path)
+    write_store(replace_by_key(read_store(spark, path, kind), batch), path, kind)
     return read_store(spark, path, kind)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 INPUT_TABLES = (
     "metro_areas", "price_index", "wage_file_rows", "permit_report_files",
     "permit_sheet_rows", "annual_wage_store", "annual_permit_store", "cache_files",
+    "wage_csv_files", "permit_workbooks",
 )
 
 
@@ -19,5 +20,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a new table and read it back, so that later steps never compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def metros(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "metro_areas").select("Code", "Area", "Title")

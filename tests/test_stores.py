@@ -20,7 +20,7 @@ def _wage_rows(spark, rows):
 
 def test_upsert_keeps_last_written_and_is_idempotent(spark):
     path = work_path(spark, "store_test")
-    stores.seed_store(_wage_rows(spark, [(1, 2020, 1, 0), (2, 2020, 2, 0)]), path, "wages")
+    stores.write_store(_wage_rows(spark, [(1, 2020, 1, 0), (2, 2020, 2, 0)]), path, "wages")
     batch = _wage_rows(spark, [(2, 2020, 3, 1), (2, 2020, 4, 1), (3, 2020, 5, 1)])
     first = {r.Code: r.Total_Wages for r in stores.upsert_keep_last(spark, path, batch, "wages").collect()}
     assert first == {1: 1, 2: 4, 3: 5}
@@ -39,7 +39,7 @@ def test_ensure_rebuilds_only_metros_with_gaps_and_rerun_changes_nothing(spark):
     path = work_path(spark, "ensure_test")
     stored = _wage_rows(spark, [(10, 2019, 100, 0), (10, 2020, 110, 0), (10, 2021, 121, 0),
                                 (20, 2019, 200, 0), (20, 2020, 220, 0)])
-    stores.seed_store(stored, path, "wages")
+    stores.write_store(stored, path, "wages")
     metros = spark.createDataFrame([(10, "M10", "TX"), (20, "M20", "TX")], "Code long, Area string, Title string")
 
     def build(scope):
@@ -47,16 +47,16 @@ def test_ensure_rebuilds_only_metros_with_gaps_and_rerun_changes_nothing(spark):
         annual = (annual.withColumn("Total_Wages", (F.col("Year") - 2000).cast("long") * 10 + 20)
                   .withColumn("Real_Total_Wages", F.col("Total_Wages").cast("double"))
                   .withColumn("Change_Real_Wage", F.lit(None).cast("double")))
-        return annual.select("Code", "Year"), annual
+        return annual
 
-    res = incremental.ensure_annual(spark, path, "wages", metros, [2020, 2021], build)
+    res = incremental.ensure_annual(spark, path, "wages", metros, [2020, 2021], build, lambda annual: annual)
     assert [(r.Code, r.Year) for r in res.missing_keys.collect()] == [(20, 2021)]
     got = {(r.Code, r.Year): r for r in res.annual.collect()}
     assert got[(10, 2020)].Total_Wages == 110 and got[(10, 2021)].Total_Wages == 121
     assert got[(20, 2020)].Total_Wages == 220 and got[(20, 2021)].Total_Wages == 230
     # The first rebuilt year keeps a real change against the stored 2019 row.
     assert round(got[(20, 2020)].Change_Real_Wage, 6) == 10.0
-    again = incremental.ensure_annual(spark, path, "wages", metros, [2020, 2021], build)
+    again = incremental.ensure_annual(spark, path, "wages", metros, [2020, 2021], build, lambda annual: annual)
     assert again.missing_keys.count() == 0
     assert sorted(map(tuple, again.annual.collect())) == sorted(map(tuple, res.annual.collect()))
 
@@ -85,9 +85,23 @@ def test_lake_run_rerun_force(spark):
 
 def test_marts_init_keeps_existing_rows(spark):
     out = work_path(spark, "marts_test")
-    first = {r.mart: r.created for r in marts.init_marts(spark, out).collect()}
-    assert all(first.values()) and len(first) == 4
+    first = marts.init_marts(spark, out).collect()
+    assert all(r.created for r in first) and {r.mart for r in first} == set(marts.MART_SCHEMAS)
+    assert [(r.position, r.column_name, r.column_type) for r in first if r.mart == "wages_metrics"] == [
+        (1, "Area", "string"), (2, "Code", "bigint"), (3, "Year", "bigint"), (4, "Quarter", "bigint"),
+        (5, "Total_Wages", "bigint")]
     batch = spark.createDataFrame([("A", 1, 2020, 1, 1)], "Area string, Code long, Year long, Quarter long, Total_Wages long")
     marts.replace_by_key(spark, out, "wages_metrics", batch)
     second = {r.mart: (r.created, r.rows) for r in marts.init_marts(spark, out).collect()}
     assert second["wages_metrics"] == (False, 1)
+
+
+def test_a_stopped_write_changes_nothing(spark):
+    path = work_path(spark, "stopped_test")
+    stores.write_store(_wage_rows(spark, [(1, 2020, 1, 0)]), path, "wages")
+    # What a write leaves that was stopped before its commit.
+    _wage_rows(spark, [(1, 2020, 9, 0)]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/v00000002")
+    assert [r.Total_Wages for r in stores.read_store(spark, path, "wages").collect()] == [1]
+    stores.upsert_keep_last(spark, path, _wage_rows(spark, [(1, 2020, 2, 1)]), "wages")
+    assert [r.Total_Wages for r in stores.read_store(spark, path, "wages").collect()] == [2]
