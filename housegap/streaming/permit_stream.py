@@ -45,6 +45,12 @@ def _month_of(path_col):
     return (F.substring(m, 1, 4).try_cast("long"), F.substring(m, 5, 2).try_cast("long"))
 
 
+def _read_months(spark: SparkSession, path: str, months: DataFrame) -> DataFrame:
+    """Stored rows of some months; as literals, the few months prune the partitions to read."""
+    keys = [r["Year"] * 100 + r["Month"] for r in months.dropna().distinct().collect()]
+    return spark.read.parquet(path).filter((F.col("Year") * 100 + F.col("Month")).isin(keys))
+
+
 def _overwrite(df: DataFrame, path: str, parts: Sequence[str]) -> None:
     (df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
@@ -61,27 +67,25 @@ def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, out_dir
     if not rows.isEmpty():
         rows = rows.withColumn("Year", y).withColumn("Month", m)
         if _exists(spark, grid_dir):
-            old = spark.read.parquet(grid_dir).join(rows.select("Year", "Month").distinct(),
-                                                    ["Year", "Month"], "left_semi")
-            rows = old.unionByName(rows).dropDuplicates(["path", "row_no"])
+            rows = _read_months(spark, grid_dir, rows.select("Year", "Month")).unionByName(rows).dropDuplicates(["path", "row_no"])
         _overwrite(rows.checkpoint(), grid_dir, ["Year", "Month"])
     touched_paths = reports.select("path").unionByName(batch.filter(F.col("cells").isNotNull())
                                                        .select("path")).distinct().checkpoint()
     if touched_paths.isEmpty():
         return
-    grid = (spark.read.parquet(grid_dir).join(touched_paths, "path", "left_semi")
+    months = touched_paths.select(y.alias("Year"), m.alias("Month")).distinct()
+    grid = (_read_months(spark, grid_dir, months).join(touched_paths, "path", "left_semi")
             .select("path", "row_no", "cells")) if _exists(spark, grid_dir) else None
     recs = permit_months.text_month_records(reports)
     if grid is not None:
         recs = recs.unionByName(permit_months.sheet_month_records(grid))
     recs = recs.select(*RECORD_COLUMNS)
-    months = touched_paths.select(y.alias("Year"), m.alias("Month")).distinct()
     if _exists(spark, rec_dir):
-        old = (spark.read.parquet(rec_dir).join(months, ["Year", "Month"], "left_semi")
+        old = (_read_months(spark, rec_dir, months)
                .join(touched_paths, "path", "left_anti").select(*RECORD_COLUMNS))
         recs = old.unionByName(recs)
     _overwrite(recs.checkpoint(), rec_dir, ["Year", "Month"])
-    all_recs = spark.read.parquet(rec_dir).join(months, ["Year", "Month"], "left_semi")
+    all_recs = _read_months(spark, rec_dir, months)
     monthly = (first_record_per_month(all_recs)
                .join(codes, "Code", "left_semi")
                .filter(F.col("Year").isin([int(v) for v in years]))

@@ -54,7 +54,8 @@ def upsert_detail(spark: SparkSession, out_dir: str, changed: DataFrame) -> None
         return
     if _exists(spark, out_dir):
         stored = spark.read.schema(DETAIL_SCHEMA).parquet(out_dir)
-        touched = stored.join(batch.select("Year").distinct(), "Year", "left_semi")
+        years = [r["Year"] for r in batch.select("Year").distinct().collect()]
+        touched = stored.filter(F.col("Year").isin(years))
         keep = touched.join(batch.select("Code", "Year", "Quarter"), ["Code", "Year", "Quarter"],
                             "left_anti").select(*batch.columns)
         batch = keep.unionByName(batch).checkpoint()
