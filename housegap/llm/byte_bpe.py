@@ -110,15 +110,18 @@ class ByteBpe:
         """Token ids of a text, little-endian, 32 bits each."""
         return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+@functools.lru_cache(maxsize=2)
+def _encoder(rank_lines: bytes) -> TokenMemo:
+    """A worker's encoder, kept for its later tasks."""
+    return TokenMemo(ByteBpe(rank_lines).packed)
 
 
 @functools.lru_cache(maxsize=2)
-def _codec(rank_lines: bytes) -> tuple[ByteBpe, TokenMemo]:
-    """A worker's codec, kept for its later tasks."""
-    bpe = ByteBpe(rank_lines)
-    return bpe, TokenMemo(bpe.packed)
+def _tokens(rank_lines: bytes) -> dict[int, bytes]:
+    """Bytes of each id: all that decoding needs, so that its workers stay small."""
+    entries = (line.split() for line in rank_lines.splitlines() if line.strip())
+    return {int(rank): base64.b64decode(token) for token, rank in entries}
 
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
@@ -133,7 +136,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = _codec(vocabulary.value)[1]
+        memo = _encoder(vocabulary.value)
         for pdf in batches:
             yield pd.DataFrame({"doc_id": pdf["doc_id"],
                                 "ids": [np.frombuffer(memo.packed_ids(t), dtype="<i4") for t in pdf["text"]]})
@@ -147,8 +150,8 @@ def decode_ids(ids: F.Column, spark: SparkSession, ranks: bytes) -> F.Column:
 
     @F.pandas_udf("binary")
     def decode(rows: pd.Series) -> pd.Series:
-        bpe = _codec(vocabulary.value)[0]
-        return pd.Series([bpe.decode(r) for r in rows])
+        tokens = _tokens(vocabulary.value)
+        return pd.Series([b"".join(map(tokens.__getitem__, r.tolist())) for r in rows])
 
     return decode(ids)
 

@@ -20,7 +20,7 @@ LONGEST_MEAN = 64
 class Remembered(dict):
     """A mapping computed on demand. Of more than ``most`` entries, those unused for longest are forgotten."""
 
-    def __init__(self, compute: Callable, most: int = 300_000):
+    def __init__(self, compute: Callable, most: int = 60_000):
         super().__init__()
         self._compute, self._most, self._older = compute, most, {}
 
