@@ -29,6 +29,8 @@ from housegap.session import ship_package
 #: How texts are split before BPE: contractions, words, numbers and other runs with a leading space, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Documents whose ids a worker holds at once.
+ROWS_AT_ONCE = 500
 
 
 class ByteBpe:
@@ -124,24 +126,38 @@ def _tokens(rank_lines: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in entries}
 
 
+def _joined(ids: np.ndarray, rank_lines: bytes) -> bytes:
+    return b"".join(map(_tokens(rank_lines).__getitem__, ids.tolist()))
+
+
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """A vocabulary file of ``folder``, which defaults to the environment's TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """One row (doc_id, ids) per document; null and empty texts have no ids."""
+def encode_texts(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
+    """One row (doc_id, ids) per document; null and empty texts have no ids.
+
+    With ``decoded``, the bytes that the ids stand for are added in the same pass, which
+    needs half the Python workers of a later ``decode_ids``.
+    """
     ship_package(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = _encoder(vocabulary.value)
         for pdf in batches:
-            yield pd.DataFrame({"doc_id": pdf["doc_id"],
-                                "ids": [np.frombuffer(memo.packed_ids(t), dtype="<i4") for t in pdf["text"]]})
+            for at in range(0, len(pdf), ROWS_AT_ONCE):
+                part = pdf.iloc[at:at + ROWS_AT_ONCE]
+                out = {"doc_id": part["doc_id"],
+                       "ids": [np.frombuffer(memo.packed_ids(t), dtype="<i4") for t in part["text"]]}
+                if decoded:
+                    out["decoded"] = [_joined(ids, vocabulary.value) for ids in out["ids"]]
+                yield pd.DataFrame(out)
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids array<int>")
+    shape = "doc_id long, ids array<int>" + (", decoded binary" if decoded else "")
+    return docs.select("doc_id", "text").mapInPandas(encode, shape)
 
 
 def decode_ids(ids: F.Column, spark: SparkSession, ranks: bytes) -> F.Column:
@@ -150,8 +166,7 @@ def decode_ids(ids: F.Column, spark: SparkSession, ranks: bytes) -> F.Column:
 
     @F.pandas_udf("binary")
     def decode(rows: pd.Series) -> pd.Series:
-        tokens = _tokens(vocabulary.value)
-        return pd.Series([b"".join(map(tokens.__getitem__, r.tolist())) for r in rows])
+        return pd.Series([_joined(ids, vocabulary.value) for ids in rows])
 
     return decode(ids)
 
@@ -159,8 +174,7 @@ def decode_ids(ids: F.Column, spark: SparkSession, ranks: bytes) -> F.Column:
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
     ranks = read_ranks(tokenizer_dir)
-    encoded = encode_texts(documents(spark, root), ranks)
-    return encoded.withColumn("decoded", decode_ids(F.col("ids"), spark, ranks)).select(
+    return encode_texts(documents(spark, root), ranks, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

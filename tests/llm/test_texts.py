@@ -23,11 +23,12 @@ def test_bpe_equals_merging_and_decodes(spark):
     ranks = byte_bpe.read_ranks()
     merging = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
                                 mergeable_ranks=byte_bpe.ByteBpe(ranks).ids)
-    encoded = byte_bpe.encode_texts(_docs(spark), ranks)
+    encoded = byte_bpe.encode_texts(_docs(spark), ranks, decoded=True)
     got = encoded.withColumn("back", byte_bpe.decode_ids(F.col("ids"), spark, ranks)).collect()
     for row in got:
         text = TEXTS[row.doc_id] or ""
-        assert row.ids == merging.encode_ordinary(text) and bytes(row.back).decode() == text
+        assert row.ids == merging.encode_ordinary(text)
+        assert bytes(row.back).decode() == text and row.decoded == row.back
 
 
 def test_packing_fills_sequences_without_gaps(spark):
