@@ -6,6 +6,10 @@ documents hold them. It is split at random into subsets of very different sizes;
 each subset's distinct terms in a document are hashed as a set. Texts that share
 much of their wording agree on several subsets, whatever their length.
 
+A large group of near copies makes its own wording frequent and so takes it out of
+the lexicon. Each fingerprint therefore also holds the same subsets over all terms
+of the text, by which texts with few lexicon terms are compared.
+
 Document counts live in a table of fixed size (terms are hashed to its slots),
 so the lexicon travels to every task as a small bitmap at any corpus size.
 """
@@ -21,10 +25,13 @@ from housegap.llm.common import BITMAP_SLOTS, bitmap_of, documents, in_bitmap, s
 #: The lexicon's band: terms in at least so many documents, and in at most such a share of all.
 LEAST_DOCUMENTS = 2
 LARGEST_SHARE = 0.05
-#: A fingerprint is so many longs of four subsets each, 16 bits a subset.
+#: Lexicon terms that are a smaller share of a text's terms don't stand for it.
+LEAST_KNOWN = 0.1
+#: Each half of a fingerprint is so many longs of four subsets each, 16 bits a subset.
 WORDS = 16
 EMPTY_SUBSET = "0000"
-#: Marks the fingerprint of a text without lexicon terms, which is its hash.
+EMPTY_HALF = EMPTY_SUBSET * WORDS * 4
+#: Marks the fingerprint of a text without any terms, which is its hash.
 BY_TEXT = "text-"
 FIRST_ID = -(1 << 63)
 
@@ -43,8 +50,10 @@ def lexicon(docs: DataFrame, least: int = LEAST_DOCUMENTS, share: float = LARGES
 
 
 def subset_hashes(texts: DataFrame, keys: list[str], bits: DataFrame) -> DataFrame:
-    """For each row of keys, the fingerprint ``print`` of its text's lexicon subsets, in hexadecimal.
+    """For each row of keys, the fingerprint ``print`` of its text's subsets, in hexadecimal.
 
+    The first half is made of lexicon terms, and empty if they are too few to stand
+    for the text; the second half is made of all terms.
     A term belongs to one subset. It is mixed into that subset's 16 bits by
     exclusive or, which gives equal sets of terms equal values in any order, so
     the terms need no sort.
@@ -58,25 +67,31 @@ def subset_hashes(texts: DataFrame, keys: list[str], bits: DataFrame) -> DataFra
         size = F.when(draw.between(1 << step, (2 << step) - 1), 6 - step).otherwise(size)
     subset = size * 8 + F.shiftrightunsigned("h", 47).bitwiseAND(F.lit(7))
     placed = exploded.select(
-        *keys, F.when(F.col("term").isNotNull() & known, subset.cast("int")).alias("subset"),
+        *keys, F.when(F.col("term").isNotNull(), subset.cast("int")).alias("subset"), known.alias("known"),
         F.shiftrightunsigned("h", 48).alias("mark")).withColumn("mark", F.expr("shiftleft(mark, 16 * (subset % 4))"))
-    words = [F.coalesce(F.bit_xor(F.when(F.expr(f"subset div 4 = {i}"), F.col("mark"))), F.lit(0)).alias(f"w{i}")
-             for i in range(WORDS)]
-    return placed.groupBy(*keys).agg(*words).select(
-        *keys, F.concat(*(F.lpad(F.hex(f"w{i}"), 16, "0") for i in range(WORDS))).alias("print"))
+    words = [F.coalesce(F.bit_xor(F.when(F.expr(f"subset div 4 = {i}{only}"), F.col("mark"))), F.lit(0)).alias(f"{half}{i}")
+             for half, only in (("l", " AND known"), ("w", "")) for i in range(WORDS)]
+    enough = F.count_if(F.col("known") & F.col("subset").isNotNull()) >= F.count("subset") * LEAST_KNOWN
+    lexical, every = (F.concat(*(F.lpad(F.hex(f"{half}{i}"), 16, "0") for i in range(WORDS))) for half in "lw")
+    return placed.groupBy(*keys).agg(*words, enough.alias("enough")).select(
+        *keys, F.concat(F.when(F.col("enough"), lexical).otherwise(EMPTY_HALF), every).alias("print"))
 
 
 def likeness(a: F.Column, b: F.Column) -> F.Column:
     """Share of equal subsets among those that hold a term in either fingerprint (0 to 1).
 
-    Fingerprints without any lexicon term are alike only if equal.
+    Lexicon terms decide if they stand for both texts, otherwise all terms do.
+    Fingerprints of texts without any terms are alike only if equal.
     """
+    size = len(EMPTY_HALF)
+    start = F.when(a.startswith(EMPTY_HALF) | b.startswith(EMPTY_HALF), size).otherwise(0)
     parts = F.sequence(F.lit(0), F.lit(WORDS * 4 - 1))
-    pairs = F.transform(parts, lambda i: F.struct(F.substr(a, i * 4 + 1, F.lit(4)).alias("a"),
-                                                  F.substr(b, i * 4 + 1, F.lit(4)).alias("b")))
+    pairs = F.transform(parts, lambda i: F.struct(F.substr(a, start + i * 4 + 1, F.lit(4)).alias("a"),
+                                                  F.substr(b, start + i * 4 + 1, F.lit(4)).alias("b")))
     used = F.size(F.filter(pairs, lambda p: (p["a"] != EMPTY_SUBSET) | (p["b"] != EMPTY_SUBSET)))
     same = F.size(F.filter(pairs, lambda p: (p["a"] != EMPTY_SUBSET) & (p["a"] == p["b"])))
-    return F.when(a == b, 1.0).when(a.startswith(BY_TEXT) | b.startswith(BY_TEXT), 0.0).otherwise(F.coalesce(F.try_divide(same, used), F.lit(0.0)))
+    return (F.when(a == b, 1.0).when(a.startswith(BY_TEXT) | b.startswith(BY_TEXT), 0.0)
+            .otherwise(F.coalesce(F.try_divide(same, used), F.lit(0.0))))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -114,8 +129,8 @@ def term_fingerprints(docs: DataFrame) -> DataFrame:
 
     One row per distinct (doc_id, text): doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited (likeness to the edited text) and
-    near_next (likeness to the next document by doc_id). A text without lexicon
-    terms is fingerprinted by its own hash, so equal texts always agree. Null texts
+    near_next (likeness to the next document by doc_id). A text without any terms
+    is fingerprinted by its own hash, so equal texts always agree. Null texts
     are empty, null ids sort first. Only doc_id and text are read.
     """
     bits = lexicon(docs)
@@ -128,8 +143,7 @@ def term_fingerprints(docs: DataFrame) -> DataFrame:
                                           F.struct(F.lit(True).alias("is_edited"), changed.alias("text")))).alias("t"))
     both = both.select(*keys, "t.is_edited", "t.text", F.sha2(F.encode("t.text", "UTF-8"), 256).alias("sha256"))
     prints = subset_hashes(both, [*keys, "is_edited", "sha256"], bits)
-    blank = EMPTY_SUBSET * WORDS * 4
-    prints = prints.withColumn("print", F.when(F.col("print") == blank, F.concat(F.lit(BY_TEXT), "sha256"))
+    prints = prints.withColumn("print", F.when(F.col("print") == EMPTY_HALF * 2, F.concat(F.lit(BY_TEXT), "sha256"))
                                .otherwise(F.col("print")))
     one = stored(prints.groupBy(*keys).agg(
         F.max(F.when(~F.col("is_edited"), F.col("print"))).alias("fingerprint"),

@@ -99,6 +99,21 @@ def test_term_fingerprints_follow_shared_wording(spark):
     assert np.mean([r.near_edited for r in got.values()]) > 3 * np.mean([r.near_next for r in list(got.values())[:150]])
 
 
+def test_term_fingerprints_of_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(2)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(rng.choice(words, 60)) for _ in range(100)]
+    shared = [f"copied{i}" for i in range(60)]
+    for _ in range(50):
+        copy = list(shared)
+        copy[rng.integers(60)] = rng.choice(words)
+        texts.append(" ".join(copy))
+    got = term_fingerprints.term_fingerprints(_docs(spark, texts)).orderBy("doc_id").toPandas()
+    assert got["near_next"][100:149].min() > 0.3 and got["near_next"][:99].max() < 0.3
+    # An edited text keeps half of its wording, in the group as elsewhere.
+    assert got["near_edited"][100:149].min() > 0.1
+
+
 def test_toxicity_on_held_out_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
