@@ -3,9 +3,10 @@
 Each model gives the likelihood of a word's letters after the five before them.
 Both back off to the same shorter histories, whose counts come from the words of
 both classes. A rare spelling thus gets nearly equal likelihoods, unless its own
-letters were seen in one class more than in the other. A text is judged by its
-most toxic word and by the mean over all words, so its length does not matter;
-a small logistic regression turns both into a probability.
+letters were seen in one class more than in the other. A text is judged by the log
+ratio per letter of its most toxic word and of all its words. The more different
+words a text has, the higher its strongest one scores by chance, so their number
+counts as well. A small logistic regression turns the three into a probability.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ DISCOUNT = 0.75
 ALPHABET = 200
 #: The classifier is fitted on at most so many labelled documents of each class, chosen by a hash of doc_id.
 SAMPLE_DOCUMENTS = 5_000
-#: Expected weights before any document is seen: bias, strongest word, mean over words.
-PRIOR_WEIGHTS = (-6.0, 1.0, 0.0)
+#: Shorter words count as so many letters, as few letters show little.
+LEAST_LETTERS = 6
+#: Expected weights before any document is seen: bias, strongest word, all words, logarithm of different words.
+PRIOR_WEIGHTS = (-6.0, 6.0, 0.0, 0.0)
 REJECT_FROM = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -106,27 +109,31 @@ def _word_score(ratios: dict[str, float], word: str) -> float:
 
 
 def evidence(text: F.Column, ratios: dict[str, float], spark: SparkSession) -> F.Column:
-    """The log ratio of a text's most toxic word and the mean over its words; zeros without words."""
+    """Log ratios per letter of a text's most toxic word and of all its words, and the logarithm of its
+    different words; zeros without words. A word's end counts as a letter."""
     shared = spark.sparkContext.broadcast(ratios)
 
-    @F.pandas_udf("top double, mean double")
+    @F.pandas_udf("top double, mean double, variety double")
     def weigh(texts: pd.Series) -> pd.DataFrame:
         words = Remembered(lambda word: _word_score(shared.value, word))
         rows = []
         for text in texts:
-            scores = list(map(words.__getitem__, _WORD.findall((text or "").lower()))) or [0.0]
-            rows.append((max(scores), sum(scores) / len(scores)))
-        return pd.DataFrame(rows, columns=["top", "mean"])
+            found = Counter(_WORD.findall((text or "").lower()))
+            top = max((words[w] / max(len(w) + 1, LEAST_LETTERS) for w in found), default=0.0)
+            letters = sum(n * (len(w) + 1) for w, n in found.items())
+            rows.append((top, sum(n * words[w] for w, n in found.items()) / max(letters, 1), math.log1p(len(found))))
+        return pd.DataFrame(rows, columns=["top", "mean", "variety"])
 
     return weigh(text)
 
 
-def fit_weights(top: np.ndarray, mean: np.ndarray, toxic: np.ndarray, shift: float) -> np.ndarray:
+def fit_weights(found: np.ndarray, toxic: np.ndarray, shift: float) -> np.ndarray:
     """Logistic regression by Newton's method, drawn towards the prior weights.
 
+    ``found`` has a row of evidence for each document.
     ``shift`` is the log odds by which toxic documents are rarer in the corpus than in the sample.
     """
-    x = np.column_stack([np.ones(len(top)), top, mean])
+    x = np.column_stack([np.ones(len(found)), found])
     prior = np.array(PRIOR_WEIGHTS)
 
     def loss(w: np.ndarray) -> float:
@@ -136,7 +143,7 @@ def fit_weights(top: np.ndarray, mean: np.ndarray, toxic: np.ndarray, shift: flo
     weights = prior.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights - shift, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(3), x.T @ (toxic - p) - (weights - prior))
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(len(prior)), x.T @ (toxic - p) - (weights - prior))
         while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-9:
             step /= 2
         weights = weights + step
@@ -159,15 +166,15 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> F.Column:
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3))
     ratios = log_ratios(letter_counts(sample.filter(part > 0)))
     held = (sample.filter(part == 0).select("toxic", evidence(F.col("text"), ratios, spark).alias("e"))
-            .select("toxic", "e.top", "e.mean").toPandas())
+            .select("toxic", "e.*").toPandas())
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     rarer = [max(1, sizes.get(y, 0)) / max(1, min(SAMPLE_DOCUMENTS, sizes.get(y, 0))) for y in (0, 1)]
     # The sample shows toxic documents more often than the corpus does; the weights are fitted for the corpus.
-    weights = fit_weights(held["top"].to_numpy(), held["mean"].to_numpy(), held["toxic"].to_numpy(),
+    weights = fit_weights(held[["top", "mean", "variety"]].to_numpy(), held["toxic"].to_numpy(),
                           math.log(rarer[1] / rarer[0]))
     e = evidence(F.col("text"), ratios, spark)
-    bias, top, mean = (float(w) for w in weights)
-    return 1 / (1 + F.exp(-(F.lit(bias) + top * e["top"] + mean * e["mean"])))
+    bias, top, mean, variety = (float(w) for w in weights)
+    return 1 / (1 + F.exp(-(F.lit(bias) + top * e["top"] + mean * e["mean"] + variety * e["variety"])))
 
 
 def held_out(doc_id: F.Column) -> F.Column:

@@ -121,6 +121,9 @@ def test_toxicity_on_held_out_documents(spark):
     rank, toxic = got["score"].rank(), got["toxic"] == 1
     assert (rank[toxic].mean() - (toxic.sum() + 1) / 2) / (~toxic).sum() > 0.9
     assert got["score"].between(0, 1).all()
+    words = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.size(F.split("text", r"[^\p{L}]+")).alias("words"))
+    clean = got[~toxic].merge(words.toPandas(), on="doc_id")
+    assert clean["predicted"][clean["words"] >= 500].mean() < 0.02 and clean["predicted"][clean["words"] < 500].mean() < 0.02
 
 
 def test_toxicity_without_labels(spark):
