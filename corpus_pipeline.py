@@ -7,10 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housegap.llm.common import documents, stored
+from housegap.llm.common import documents, in_bitmap, slot_bitmap, stored
 from housegap.llm.repeated_passages import without_repeats
 from housegap.llm.sequence_packing import pack_documents
-from housegap.llm.simhash_groups import simhash_groups
+from housegap.llm.simhash_groups import fingerprint, simhash_groups
 from housegap.llm.toxicity import REJECT_FROM, held_out, toxicity_score
 from housegap.sources.tables import read_table
 
@@ -22,9 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    kept = simhash_groups(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """The document with the smallest doc_id of each group of near copies, once if its row is repeated."""
+    kept = stored(simhash_groups(docs).filter("doc_id <=> component_id").groupBy(F.col("doc_id").alias("kept_id")).count(),
+                  "kept-documents")
+    left = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # Only rows that may share their doc_id are compared once more.
+    shared = in_bitmap(F.col("doc_id"), slot_bitmap(kept.filter("count > 1").select("kept_id")))
+    once = (docs.filter(shared).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .withColumn("_print", fingerprint(F.col("text"))).dropDuplicates(["doc_id", "_print"]).drop("_print"))
+    return left.filter(~shared).unionByName(once)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
