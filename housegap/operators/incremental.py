@@ -22,7 +22,6 @@ from housegap.operators.grid import metro_years
 from housegap.operators.wages import growth
 from housegap.sources import stores
 from housegap.sources.tables import written
-from housegap.sources.versions import current_version
 
 GROWTH = {"wages": ("Real_Total_Wages", "Change_Real_Wage"),
           "permits": ("Total_Permits", "Change_Permit")}
@@ -30,7 +29,7 @@ GROWTH = {"wages": ("Real_Total_Wages", "Change_Real_Wage"),
 
 @dataclass
 class EnsureResult:
-    """Requested slice of the updated store, rebuilt detail (None if nothing was rebuilt) and missing keys."""
+    """Requested slice of the updated store, rebuilt detail (None if nothing was rebuilt) and missing keys before."""
     annual: DataFrame
     detail: DataFrame | None
     missing_keys: DataFrame
@@ -76,7 +75,7 @@ def ensure_annual(spark: SparkSession, store_path: str, kind: str, metros: DataF
                  .withColumn("written_at", F.current_timestamp()).checkpoint())
         rows_written = fresh.count()
         current = current.join(codes, "Code", "left_anti").unionByName(fresh)
-    if rebuilt_metros or current_version(spark, store_path) is None or stored.count() > current.count():
+    if rebuilt_metros or stores.is_new(spark, store_path) or stored.count() > current.count():
         stores.write_store(current, store_path, kind)
     after = stores.current_values(stores.read_store(spark, store_path, kind), kind)
     requested = (after.join(metros.select("Code"), "Code", "left_semi").filter(F.col("Year").isin(years))

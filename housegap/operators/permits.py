@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housegap.operators.grid import metro_months
-from housegap.operators.wages import DEFAULT_YEARS, growth
+from housegap.operators.wages import ALL_QUARTERS, DEFAULT_YEARS, growth
 
 
 def first_record_per_month(records: DataFrame) -> DataFrame:
@@ -24,6 +24,17 @@ def first_record_per_month(records: DataFrame) -> DataFrame:
                     F.col("first.v").cast("long").alias("Total_Permits")))
 
 
+MONTHLY_COLUMNS = ("Area", "Code", "Year", "Quarter", "Month", "Total_Permits")
+
+
+def reported_months(metros: DataFrame, records: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
+                    quarters: Sequence[int] = ALL_QUARTERS) -> DataFrame:
+    """``monthly_permits`` with a column ``reported``: whether the month has any record of the metro."""
+    firsts = first_record_per_month(records).withColumn("_found", F.lit(True))
+    return (metro_months(metros, years, quarters).join(firsts, ["Code", "Year", "Month"], "left")
+            .select(*MONTHLY_COLUMNS, F.col("_found").isNotNull().alias("reported")))
+
+
 def monthly_permits(metros: DataFrame, records: DataFrame,
                     years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Area, Code, Year, Quarter, Month, Total_Permits for every metro-month.
@@ -31,10 +42,7 @@ def monthly_permits(metros: DataFrame, records: DataFrame,
     ``records`` are normalised month records with origin columns (path, ord).
     Total_Permits is NULL when the month has no record for the metro.
     """
-    grid = metro_months(metros, years)
-    firsts = first_record_per_month(records)
-    return (grid.join(firsts, ["Code", "Year", "Month"], "left")
-            .select("Area", "Code", "Year", "Quarter", "Month", "Total_Permits"))
+    return reported_months(metros, records, years).drop("reported")
 
 
 def missing_months(metros: DataFrame, records: DataFrame,
@@ -62,11 +70,6 @@ def annual_from_months(detail: DataFrame) -> DataFrame:
         "Area", "Code", "Year", "Total_Permits", F.col("Change_Permit").cast("double"))
 
 
-def empty_months(detail: DataFrame) -> DataFrame:
-    """Metro-months without a permit total, whether suppressed or never reported."""
-    return detail.filter(F.col("Total_Permits").isNull()).select("Area", "Code", "Year", "Month")
-
-
 @dataclass
 class PermitSeries:
     """Monthly detail, annual series and the metro-months without any record."""

@@ -38,10 +38,10 @@ def store_drift(stored: DataFrame, fresh: DataFrame, store: str, total: str) ->
 
 
 def revised_quarters(lines: DataFrame) -> DataFrame:
-    """Code, Year, Quarter and the first metro-level total by path and line_no."""
+    """area_code, Year, Quarter and the first metro-level total by path and line_no."""
     first = F.min(F.struct("path", "line_no", "total_qtrly_wages")).alias("first")
-    return (lines.filter(F.col("agglvl_code") == METRO_TOTAL_LEVEL).groupBy("Code", "year", "quarter").agg(first)
-            .select("Code", F.col("year").alias("Year"), F.col("quarter").alias("Quarter"),
+    return (lines.filter(F.col("agglvl_code") == METRO_TOTAL_LEVEL).groupBy("area_code", "year", "quarter").agg(first)
+            .select("area_code", F.col("year").alias("Year"), F.col("quarter").alias("Quarter"),
                     F.col("first.total_qtrly_wages").alias("Total_Wages")))
 
 

@@ -26,6 +26,19 @@ def file_quarter_totals(wage_rows: DataFrame) -> DataFrame:
                          F.col("total_qtrly_wages").alias("Total_Wages"))
 
 
+QUARTERLY_COLUMNS = ("Area", "Code", "Year", "Quarter", "Total_Wages")
+
+
+def reported_quarters(metros: DataFrame, wage_rows: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
+                      quarters: Sequence[int] = ALL_QUARTERS) -> DataFrame:
+    """``quarterly_wages`` with a column ``reported``: whether the file has a metro-total row, even without a value."""
+    grid = metro_quarters(metros, years, quarters).withColumn("area_code", area_code("Code"))
+    files = file_quarter_totals(wage_rows).withColumn("_found", F.lit(True))
+    return (grid.join(files, ["area_code", "Year", "Quarter"], "left")
+            .withColumn("Total_Wages", F.col("Total_Wages").cast("long"))
+            .select(*QUARTERLY_COLUMNS, F.col("_found").isNotNull().alias("reported")))
+
+
 def quarterly_wages(metros: DataFrame, wage_rows: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
                     quarters: Sequence[int] = ALL_QUARTERS) -> DataFrame:
     """Area, Code, Year, Quarter, Total_Wages for every metro-quarter of the request.
@@ -34,10 +47,7 @@ def quarterly_wages(metros: DataFrame, wage_rows: DataFrame, years: Sequence[int
     lookup is an equi-join of two tables of one row per key; Total_Wages is
     NULL when the file, its level-40 row or the value is missing.
     """
-    grid = metro_quarters(metros, years, quarters).withColumn("area_code", area_code("Code"))
-    files = file_quarter_totals(wage_rows)
-    return (grid.join(files, ["area_code", "Year", "Quarter"], "left")
-            .select("Area", "Code", "Year", "Quarter", F.col("Total_Wages").cast("long")))
+    return reported_quarters(metros, wage_rows, years, quarters).drop("reported")
 
 
 def missing_quarters(metros: DataFrame, wage_rows: DataFrame, years: Sequence[int] = DEFAULT_YEARS,

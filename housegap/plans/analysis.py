@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from housegap.functions.codes import area_code
 from housegap.operators import indices, permits, revisions, wages
 from housegap.plans import inputs
 from housegap.session import work_path
@@ -26,23 +27,28 @@ def permit_series(spark: SparkSession, root: str) -> permits.PermitSeries:
 def quarterly_wages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Metro-quarter wage totals for every metro, 2014-2024, all quarters.
 
-    Written to ``out_dir`` with the table ``missing_quarters``, which lists those without a wage.
+    Written to ``out_dir`` with two reports: ``empty_quarters`` lists those without a wage,
+    and ``missing_quarters`` those of them whose file has no metro-total row at all, or is absent.
     """
     out = out_dir or work_path(spark, "wage_series")
-    detail = written(wage_series(spark, root).detail, f"{out}/quarters")
-    written(wages.empty_quarters(detail), f"{out}/missing_quarters")
-    return detail
+    detail = written(wages.reported_quarters(inputs.metros(spark, root), inputs.wage_rows(spark, root),
+                                             inputs.ANALYSIS_YEARS, inputs.ALL_QUARTERS), f"{out}/quarters")
+    written(wages.empty_quarters(detail), f"{out}/empty_quarters")
+    written(wages.empty_quarters(detail.filter("NOT reported")), f"{out}/missing_quarters")
+    return detail.drop("reported")
 
 
 def monthly_permits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Metro-month permit totals for every metro, 2014-2024.
 
-    Written to ``out_dir`` with the table ``missing_months``, which lists those without a total.
+    Written to ``out_dir`` with the table ``missing_months``, which lists those without any record.
+    A month whose total was suppressed has a record and isn't listed.
     """
     out = out_dir or work_path(spark, "permit_series")
-    detail = written(permit_series(spark, root).detail, f"{out}/months")
-    written(permits.empty_months(detail), f"{out}/missing_months")
-    return detail
+    detail = written(permits.reported_months(inputs.metros(spark, root), inputs.permit_records(spark, root),
+                                             inputs.ANALYSIS_YEARS), f"{out}/months")
+    written(detail.filter("NOT reported").select("Code", "Area", "Year", "Month"), f"{out}/missing_months")
+    return detail.drop("reported")
 
 
 def annual_wage_series(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -77,8 +83,9 @@ def revision_impact(spark: SparkSession, root: str) -> DataFrame:
     lines = wage_csv.wage_csv_lines(read_table(spark, root, "wage_csv_files"))
     grid = written(workbooks.read_workbooks(read_table(spark, root, "permit_workbooks")), f"{out}/cells")
     records = permit_months.sheet_month_records(grid.filter("problem IS NULL"))
-    new_quarters = revisions.apply_revisions(quarters, revisions.revised_quarters(lines),
-                                             ["Code", "Year", "Quarter"], "Total_Wages")
+    # Wage files are named by the area code, which several metro codes may share.
+    new_quarters = revisions.apply_revisions(quarters.withColumn("area_code", area_code("Code")), revisions.revised_quarters(lines),
+                                             ["area_code", "Year", "Quarter"], "Total_Wages").drop("area_code")
     new_months = revisions.apply_revisions(months, permits.first_record_per_month(records),
                                            ["Code", "Year", "Month"], "Total_Permits")
 

@@ -11,7 +11,7 @@ from housegap.operators import grid, indices, permits, quality, reports, wages
 from housegap.operators.incremental import rebuild_scope as _rebuild_scope
 from housegap.plans import analysis, inputs, warehouse
 from housegap.session import work_path
-from housegap.sources import (cache_listing, permit_months, permit_sheets, permit_text, stores,
+from housegap.sources import (cache_listing, metro_dim, permit_months, permit_sheets, permit_text, stores,
                               wage_csv, wage_files, workbooks)
 from housegap.sources.tables import read_table, table_path, written
 
@@ -159,6 +159,8 @@ def csv_shape_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the metro dimension; a sample of five rows is printed."""
+    metro_dim.sample(inputs.metros(spark, root)).show(truncate=False)
     return quality.dim_row_count(inputs.metros(spark, root))
 
 

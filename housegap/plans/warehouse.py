@@ -55,12 +55,18 @@ def ensure_annual_permits(spark: SparkSession, root: str, store_path: str | None
 def refresh_stores(spark: SparkSession, root: str, store_dir: str, years=inputs.ANALYSIS_YEARS,
                    wage_rows: DataFrame | None = None, initial_wages: DataFrame | None = None,
                    initial_permits: DataFrame | None = None) -> tuple[incremental.EnsureResult, incremental.EnsureResult]:
-    """Bring both annual stores of ``store_dir`` up to date and add what was done to its ``refreshes`` table."""
+    """Bring both annual stores of ``store_dir`` up to date.
+
+    What was done is added to its table ``refreshes``, and the keys that were missing to ``refresh_gaps``.
+    """
     w = ensure_wages(spark, root, f"{store_dir}/wages", years, wage_rows=wage_rows, initial=initial_wages)
     p = ensure_permits(spark, root, f"{store_dir}/permits", years, initial=initial_permits)
     done = [(kind, r.rebuilt_metros, min(years), max(years), r.rows_written) for kind, r in (("wages", w), ("permits", p))]
     (spark.createDataFrame(done, "store string, metros bigint, first_year bigint, last_year bigint, rows_written bigint")
      .withColumn("refreshed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{store_dir}/refreshes"))
+    gaps = [r.missing_keys.select(F.lit(kind).alias("store"), "Code", "Year") for kind, r in (("wages", w), ("permits", p))]
+    (gaps[0].unionByName(gaps[1]).withColumn("refreshed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{store_dir}/refresh_gaps"))
     return w, p
 
 
@@ -130,35 +136,32 @@ def metro_csv_lines(metros: DataFrame) -> DataFrame:
 def rebuild_warehouse(spark: SparkSession, root: str, out_dir: str | None = None) -> WarehouseReport:
     """Replace the dimension, run its checks (reported, never fatal), create missing marts."""
     out = out_dir or work_path(spark, "warehouse")
-    dim = metro_dim.replace_dimension(spark, inputs.metros(spark, root), f"{out}/dim_metro_full")
+    dim = metro_dim.replace_dimension(inputs.metros(spark, root), f"{out}/dim_metro_full")
     return WarehouseReport(dim, written(quality.dim_row_count(dim), f"{out}/dimension_size"),
                            written(quality.csv_shape_findings(metro_csv_lines(dim)), f"{out}/csv_findings"),
                            written(metro_dim.sample(dim), f"{out}/dimension_sample"),
                            marts.init_marts(spark, f"{out}/marts"))
 
 
-def warehouse_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    return rebuild_warehouse(spark, root).dimension
+def warehouse_rebuild(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return rebuild_warehouse(spark, root, out_dir).dimension
 
 
 def metro_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     """Replace the stored dimension with the typed metro table, log its size and a sample, and return it."""
-    dim = metro_dim.replace_dimension(spark, inputs.metros(spark, root), work_path(spark, "dim_metro_full"))
+    dim = metro_dim.replace_dimension(inputs.metros(spark, root), work_path(spark, "dim_metro_full"))
     log.info("metro dimension: %d rows, such as %s", dim.count(), metro_dim.sample(dim).collect())
     return dim
 
 
-def write_manifest(spark: SparkSession, listing: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+def write_manifest(listing: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
     """Replace the manifest table; return it and its row count."""
-    path = f"{out_dir}/bls_raw_manifest"
-    cache_listing.raw_manifest(listing).write.mode("overwrite").parquet(path)
-    manifest = spark.read.parquet(path)
+    manifest = written(cache_listing.raw_manifest(listing), f"{out_dir}/bls_raw_manifest")
     return manifest, manifest.count()
 
 
 def raw_manifest(spark: SparkSession, root: str) -> DataFrame:
-    manifest, _ = write_manifest(spark, read_table(spark, root, "cache_files"),
-                                 work_path(spark, "manifest"))
+    manifest, _ = write_manifest(read_table(spark, root, "cache_files"), work_path(spark, "manifest"))
     return manifest
 
 
@@ -171,10 +174,9 @@ def build_lake(spark: SparkSession, root: str, lake_dir: str | None = None,
     if stores.exists(spark, out):
         own = cache_listing.list_files(spark, out).select(F.concat(F.lit("lake/"), "path").alias("path"))
         listing = listing.unionByName(own)
-    plan = lake.lake_plan(rows, listing, force).checkpoint()
-    plan.write.mode("overwrite").parquet(f"{out}_manifest")
-    lake.write_lake(rows, plan, out)
-    return spark.read.parquet(f"{out}_manifest")
+    plan = written(lake.lake_plan(rows, listing, force), f"{out}_manifest")
+    lake.write_lake(lake.lake_rows(rows, listing, force), out)
+    return plan
 
 
 def wage_lake_build(spark: SparkSession, root: str) -> DataFrame:

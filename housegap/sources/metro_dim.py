@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from housegap.sources.tables import written
+
 DIM_SCHEMA = T.StructType([T.StructField("Code", T.LongType()),
                            T.StructField("Area", T.StringType()),
                            T.StructField("Title", T.StringType())])
@@ -24,10 +26,9 @@ def read_metro_csv(spark: SparkSession, path: str) -> DataFrame:
             .schema(DIM_SCHEMA).csv(path))
 
 
-def replace_dimension(spark: SparkSession, metros: DataFrame, path: str) -> DataFrame:
+def replace_dimension(metros: DataFrame, path: str) -> DataFrame:
     """Replace the stored dimension (never append) and return it as stored."""
-    typed(metros).write.mode("overwrite").parquet(path)
-    return spark.read.schema(DIM_SCHEMA).parquet(path)
+    return written(typed(metros), path)
 
 
 def sample(metros: DataFrame, n: int = 5) -> DataFrame:

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housegap.sources import permit_sheets, permit_text
+from housegap.sources.cache_listing import list_files
+from housegap.sources.stores import exists
 from housegap.sources.tables import written
 
 # Last month published as a fixed-width report; later months are workbooks.
 LAST_TEXT_MONTH = (2019, 10)
 # Normalised month files in the cache listing: bps/csv/<group>/CBSA_<yyyy>_<mm>.csv
 CONVERTED_PATTERN = r"^bps/csv/([^/]+)/CBSA_(\d{4})_(\d{2})\.csv$"
+# Files of months in the output folder.
+HELD_PATTERN = r"^group=([^/]*)/Year=(\d+)/Month=(\d+)/[^/]+\.csv$"
 # Normalised month file names when read back.
 MONTH_FILE_PATTERN = r"CBSA_(\d{4})_(\d{2})\.csv$"
 MONTH_FILE_SCHEMA = ("CBSA string, Name string, Total string, path string, ord string, "
@@ -109,13 +113,18 @@ def normalize(report_files: DataFrame, grid: DataFrame, cache_files: DataFrame,
 def write_month_files(records: DataFrame, out_dir: str, force: bool = False) -> DataFrame:
     """Write one normalised CSV folder per (group, Year, Month); skip converted months.
 
-    ``records`` is the output of ``month_records``. Months flagged converted
-    are skipped unless ``force``. Each month lands in
+    ``records`` is the output of ``month_records``. Months that are flagged converted
+    or that ``out_dir`` holds already are skipped unless ``force``. Each month lands in
     ``<out_dir>/group=<g>/Year=<y>/Month=<m>/`` with a header; dynamic
     partition overwrite replaces only the months written. Returns the months
     written (group, Year, Month, rows).
     """
+    months = ["group", "Year", "Month"]
     todo = records if force else records.filter(~F.col("converted"))
+    if not force and exists(records.sparkSession, out_dir):
+        held = list_files(records.sparkSession, out_dir).select(
+            *[F.regexp_extract("path", HELD_PATTERN, i + 1).cast(records.schema[c].dataType).alias(c) for i, c in enumerate(months)])
+        todo = todo.join(held.distinct(), months, "left_anti")
     (todo.select("group", "Year", "Month", "CBSA", "Name", "Total", "path", "ord")
      .hint("rebalance", "group", "Year", "Month")
      .sortWithinPartitions("path", "ord")

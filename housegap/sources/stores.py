@@ -3,18 +3,20 @@
 A store holds rows with their ``written_at`` time. Readers see the *current* store:
 per (Code, Year) the row written last (ties broken by the larger values), chosen
 with a grouped max over a struct so the choice is deterministic and the
-aggregate is partial before its shuffle. A store has one small row per metro and
-year, so every update writes a whole new version (see ``versions``).
+aggregate is partial before its shuffle. A store is partitioned by year, and an
+update reads and rewrites only the years that it touches (see ``partitions``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from housegap.functions.ratio import null_nan
-from housegap.sources.versions import current_version, write_version
+from housegap.sources.partitions import current_partitions, partition_name, read_partitions, write_partitions
 
 L, D, S, TS = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampType()
 KEYS = ("Code", "Year")
@@ -74,33 +76,45 @@ def current_values(rows: DataFrame, kind: str) -> DataFrame:
     return cur.withColumn(change, null_nan(change))
 
 
-def read_store(spark: SparkSession, path: str, kind: str, initial: DataFrame | None = None) -> DataFrame:
-    """All stored rows (with written_at). A store without any version yet holds ``initial``, or nothing."""
-    latest = current_version(spark, path)
-    if latest:
-        return conform(spark.read.parquet(latest), kind, keep_written_at=True)
-    if initial is not None:
+def is_new(spark: SparkSession, path: str) -> bool:
+    """Whether a store has never been written."""
+    return current_partitions(spark, path) is None
+
+
+def read_store(spark: SparkSession, path: str, kind: str, initial: DataFrame | None = None,
+               years: Collection[str] | None = None) -> DataFrame:
+    """Stored rows (with written_at), of some years or all. A store never written holds ``initial``, or nothing."""
+    if initial is not None and is_new(spark, path):
         return conform(initial, kind, keep_written_at=True)
-    return spark.createDataFrame([], with_written_at(STORE_SCHEMAS[kind]))
+    return read_partitions(spark, path, with_written_at(STORE_SCHEMAS[kind]), years)
 
 
-def write_store(rows: DataFrame, path: str, kind: str) -> None:
-    """Replace the whole store by ``rows``, which may come from the store itself."""
-    write_version(conform(rows, kind, keep_written_at=True), path)
+def write_store(rows: DataFrame, path: str, kind: str, years: Collection[str] | None = None) -> None:
+    """Replace the given years, or the whole store, by ``rows``, which may come from the store itself."""
+    write_partitions(conform(rows, kind, keep_written_at=True), path, ["Year"], years)
+
+
+def _touched_years(batch: DataFrame) -> set[str]:
+    return {partition_name(row["Year"]) for row in batch.select("Year").distinct().collect()}
 
 
 def upsert_keep_last(spark: SparkSession, path: str, batch: DataFrame, kind: str) -> DataFrame:
-    """Append ``batch`` and keep the last written row per key; returns the store.
+    """Append ``batch`` and keep the last written row per key; returns the current store.
 
+    Only the years of the batch are read and rewritten. Repeated keys that earlier
+    writes left in other years stay in the files, and readers of the current store skip them.
     Batch rows without ``written_at`` are stamped with the current time. Among
     rows of equal written_at, batch rows count as written after stored rows.
     """
     if "written_at" not in batch.columns:
         batch = batch.withColumn("written_at", F.current_timestamp())
     batch = conform(batch, kind, keep_written_at=True).withColumn("_batch", F.lit(1))
-    stored = read_store(spark, path, kind).withColumn("_batch", F.lit(0))
-    write_store(last_written(stored.unionByName(batch), kind, order_first=("written_at", "_batch")), path, kind)
-    return read_store(spark, path, kind)
+    years = _touched_years(batch)
+    if years:
+        stored = read_store(spark, path, kind, years=years).withColumn("_batch", F.lit(0))
+        last = last_written(stored.unionByName(batch), kind, order_first=("written_at", "_batch"))
+        write_store(last, path, kind, years)
+    return current_rows(read_store(spark, path, kind), kind)
 
 
 def replace_by_key(target: DataFrame, batch: DataFrame, keys=KEYS) -> DataFrame:
@@ -113,5 +127,7 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys=KEYS) -> DataFrame:
 def replace_by_key_in_store(spark: SparkSession, path: str, batch: DataFrame, kind: str) -> DataFrame:
     """Replace by key inside a store, which changes as a whole or not at all."""
     batch = conform(batch, kind, keep_written_at=True)
-    write_store(replace_by_key(read_store(spark, path, kind), batch), path, kind)
+    years = _touched_years(batch)
+    if years:
+        write_store(replace_by_key(read_store(spark, path, kind, years=years), batch), path, kind, years)
     return read_store(spark, path, kind)

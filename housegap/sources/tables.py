@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from housegap.sources.versions import current_version, write_version
+
 INPUT_TABLES = (
     "metro_areas", "price_index", "wage_file_rows", "permit_report_files",
     "permit_sheet_rows", "annual_wage_store", "annual_permit_store", "cache_files",
@@ -21,9 +23,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def written(df: DataFrame, path: str) -> DataFrame:
-    """Write a new table and read it back, so that later steps never compute it again."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a table and read it back, so that later steps never compute it again.
+
+    A table that exists is replaced by a new version, so a job can run again over its own folder.
+    """
+    write_version(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(current_version(df.sparkSession, path))
 
 
 def metros(spark: SparkSession, root: str) -> DataFrame:

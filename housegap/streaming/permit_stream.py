@@ -13,7 +13,8 @@ unioned into one, so a single ``foreachBatch`` owns the stores. Each batch
    replaces them in the monthly table.
 
 Every step recomputes from stored rows, so a batch replayed after a restart
-writes the same result. Only touched Year/Month partitions are rewritten.
+writes the same result. Only touched months are rewritten; in each table they change
+together or not at all.
 """
 
 from __future__ import annotations
@@ -26,71 +27,54 @@ from pyspark.sql import types as T
 
 from housegap.operators.permits import first_record_per_month
 from housegap.sources import permit_months
+from housegap.sources.partitions import partition_name, read_partitions, write_partitions
 
 UNION_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType()),
     T.StructField("row_no", T.LongType()), T.StructField("cells", T.ArrayType(T.StringType()))])
-RECORD_COLUMNS = ("Year", "Month", "CBSA", "Name", "Total", "group", "path", "ord")
+GRID_STORE = T.StructType([*[f for f in UNION_SCHEMA if f.name != "content"],
+                           T.StructField("Year", T.LongType()), T.StructField("Month", T.LongType())])
+RECORD_STORE = T.StructType([T.StructField(n, T.StringType() if n in ("Name", "group", "path") else T.LongType()) for n in
+                             ("Year", "Month", "CBSA", "Name", "Total", "group", "path", "ord")])
+MONTH = ("Year", "Month")
 MONTHLY_SCHEMA = T.StructType([T.StructField(n, T.LongType()) for n in
                                ("Code", "Year", "Month", "Total_Permits")])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _month_of(path_col):
     m = F.regexp_extract(path_col, r"(\d{4})(\d{2})\.(txt|xls)$", 0)
     return (F.substring(m, 1, 4).try_cast("long"), F.substring(m, 5, 2).try_cast("long"))
 
 
-def _read_months(spark: SparkSession, path: str, months: DataFrame) -> DataFrame:
-    """Stored rows of some months; as literals, the few months prune the partitions to read."""
-    keys = [r["Year"] * 100 + r["Month"] for r in months.dropna().distinct().collect()]
-    return spark.read.parquet(path).filter((F.col("Year") * 100 + F.col("Month")).isin(keys))
-
-
-def _overwrite(df: DataFrame, path: str, parts: Sequence[str]) -> None:
-    (df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+def _months(rows: DataFrame) -> set[str]:
+    """Names of the months of some rows."""
+    return {partition_name(*row) for row in rows.select(*MONTH).distinct().collect()}
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, state_dir: str, out_dir: str,
                   codes: DataFrame, years: Sequence[int]) -> None:
     grid_dir, rec_dir = f"{state_dir}/grid", f"{state_dir}/records"
-    batch = batch.checkpoint()
-    reports = batch.filter(F.col("content").isNotNull()).select("path", "content").dropDuplicates(["path"])
-    rows = (batch.filter(F.col("cells").isNotNull()).select("path", "row_no", "cells")
-            .dropDuplicates(["path", "row_no"]))
     y, m = _month_of(F.col("path"))
-    if not rows.isEmpty():
-        rows = rows.withColumn("Year", y).withColumn("Month", m)
-        if _exists(spark, grid_dir):
-            rows = _read_months(spark, grid_dir, rows.select("Year", "Month")).unionByName(rows).dropDuplicates(["path", "row_no"])
-        _overwrite(rows.checkpoint(), grid_dir, ["Year", "Month"])
-    touched_paths = reports.select("path").unionByName(batch.filter(F.col("cells").isNotNull())
-                                                       .select("path")).distinct().checkpoint()
-    if touched_paths.isEmpty():
+    batch = batch.withColumn("Year", y).withColumn("Month", m).checkpoint()
+    months = _months(batch)
+    if not months:
         return
-    months = touched_paths.select(y.alias("Year"), m.alias("Month")).distinct()
-    grid = (_read_months(spark, grid_dir, months).join(touched_paths, "path", "left_semi")
-            .select("path", "row_no", "cells")) if _exists(spark, grid_dir) else None
-    recs = permit_months.text_month_records(reports)
-    if grid is not None:
-        recs = recs.unionByName(permit_months.sheet_month_records(grid))
-    recs = recs.select(*RECORD_COLUMNS)
-    if _exists(spark, rec_dir):
-        old = (_read_months(spark, rec_dir, months)
-               .join(touched_paths, "path", "left_anti").select(*RECORD_COLUMNS))
-        recs = old.unionByName(recs)
-    _overwrite(recs.checkpoint(), rec_dir, ["Year", "Month"])
-    all_recs = _read_months(spark, rec_dir, months)
-    monthly = (first_record_per_month(all_recs)
+    reports = batch.filter(F.col("content").isNotNull()).select("path", "content").dropDuplicates(["path"])
+    rows = batch.filter(F.col("cells").isNotNull()).select(*GRID_STORE.names)
+    if new := _months(rows):
+        held = read_partitions(spark, grid_dir, GRID_STORE, new)
+        write_partitions(held.unionByName(rows).dropDuplicates(["path", "row_no"]), grid_dir, MONTH, new)
+    touched_paths = batch.select("path").distinct()
+    grid = read_partitions(spark, grid_dir, GRID_STORE, months).join(touched_paths, "path", "left_semi")
+    fresh = permit_months.text_month_records(reports).unionByName(
+        permit_months.sheet_month_records(grid.select("path", "row_no", "cells"))).select(*RECORD_STORE.names)
+    old = read_partitions(spark, rec_dir, RECORD_STORE, months).join(touched_paths, "path", "left_anti")
+    write_partitions(old.select(*RECORD_STORE.names).unionByName(fresh), rec_dir, MONTH, months)
+    monthly = (first_record_per_month(read_partitions(spark, rec_dir, RECORD_STORE, months))
                .join(codes, "Code", "left_semi")
                .filter(F.col("Year").isin([int(v) for v in years]))
                .select("Code", "Year", "Month", "Total_Permits"))
-    _overwrite(monthly.checkpoint(), out_dir, ["Year", "Month"])
+    write_partitions(monthly, out_dir, MONTH, months)
 
 
 def start(spark: SparkSession, reports_dir: str, rows_dir: str, out_dir: str, state_dir: str,
@@ -114,5 +98,4 @@ def start(spark: SparkSession, reports_dir: str, rows_dir: str, out_dir: str, st
 
 def read_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
     """Stored totals. A suppressed total is stored as NULL, so that it replaces an older value, and left out here."""
-    return (spark.read.schema(MONTHLY_SCHEMA).parquet(out_dir).filter("Total_Permits IS NOT NULL")
-            .select("Code", "Year", "Month", "Total_Permits"))
+    return read_partitions(spark, out_dir, MONTHLY_SCHEMA).filter("Total_Permits IS NOT NULL")

@@ -5,9 +5,9 @@ A stateful streaming aggregation keeps, per wage file, the level-40 row with
 the least row_no (``min_by`` over a fixed-width buffer, so state stays one
 small row per file). Each micro-batch emits only the files it changed
 (update mode), and ``foreachBatch`` replaces those keys in the quarterly
-detail table, rewriting only the touched Year partitions. The aggregation
-state and the source offsets live in the checkpoint folder, so a restart
-resumes without loss, and a replayed batch rewrites the same values.
+detail table, rewriting only the touched years, which change together or not at
+all. The aggregation state and the source offsets live in the checkpoint folder,
+so a restart resumes without loss, and a replayed batch rewrites the same values.
 
 State is kept for every file without a watermark: downloads can arrive years
 late, and the state is one row per file (metros x quarters), not per line.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from housegap.sources.partitions import partition_name, read_partitions, write_partitions
 from housegap.sources.wage_files import METRO_TOTAL_LEVEL, WAGE_FILE_PATTERN, file_keys
 
 DETAIL_SCHEMA = T.StructType([T.StructField("Code", T.LongType()), T.StructField("Year", T.LongType()),
@@ -42,25 +43,14 @@ def _to_detail(changed: DataFrame) -> DataFrame:
                           k["file_quarter"].alias("Quarter"), F.col("v").alias("Total_Wages"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def upsert_detail(spark: SparkSession, out_dir: str, changed: DataFrame) -> None:
-    """Replace the changed (Code, Year, Quarter) keys, rewriting touched Year partitions."""
+    """Replace the changed (Code, Year, Quarter) keys, rewriting touched years."""
     batch = _to_detail(changed).checkpoint()
-    if batch.isEmpty():
-        return
-    if _exists(spark, out_dir):
-        stored = spark.read.schema(DETAIL_SCHEMA).parquet(out_dir)
-        years = [r["Year"] for r in batch.select("Year").distinct().collect()]
-        touched = stored.filter(F.col("Year").isin(years))
-        keep = touched.join(batch.select("Code", "Year", "Quarter"), ["Code", "Year", "Quarter"],
-                            "left_anti").select(*batch.columns)
-        batch = keep.unionByName(batch).checkpoint()
-    (batch.hint("rebalance", "Year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("Year").parquet(out_dir))
+    years = {partition_name(r["Year"]) for r in batch.select("Year").distinct().collect()}
+    if years:
+        keep = read_partitions(spark, out_dir, DETAIL_SCHEMA, years).join(
+            batch.select("Code", "Year", "Quarter"), ["Code", "Year", "Quarter"], "left_anti").select(*batch.columns)
+        write_partitions(keep.unionByName(batch), out_dir, ["Year"], years)
 
 
 def start(spark: SparkSession, landing_dir: str, schema: T.StructType, out_dir: str,
@@ -78,4 +68,4 @@ def start(spark: SparkSession, landing_dir: str, schema: T.StructType, out_dir:
 
 
 def read_detail(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(DETAIL_SCHEMA).parquet(out_dir).select("Code", "Year", "Quarter", "Total_Wages")
+    return read_partitions(spark, out_dir, DETAIL_SCHEMA)

@@ -1,5 +1,6 @@
 """Coverage, stale stores and revisions on small panels written for the test."""
 
+from housegap.functions.codes import area_code
 from housegap.operators import revisions
 from housegap.operators.numbering import numbered
 
@@ -30,10 +31,11 @@ def test_store_drift_names_every_key(spark):
 def test_revisions_replace_and_fill_but_never_erase(spark):
     detail = spark.createDataFrame([("A", 10, 2020, 1, 5), ("A", 10, 2020, 2, None), ("A", 10, 2020, 3, 6)], QUARTERS)
     lines = spark.createDataFrame([
-        ("r1/f", 2, 40, 10, 2020, 1, 8), ("r0/f", 9, 40, 10, 2020, 1, 7), ("r0/f", 1, 41, 10, 2020, 1, 1),
-        ("r0/f", 1, 40, 10, 2020, 2, 3), ("r0/f", 1, 40, 10, 2020, 3, None), ("r0/f", 2, 40, 10, 2020, 3, 2)],
-        "path string, line_no long, agglvl_code long, Code long, year long, quarter long, total_qtrly_wages long")
-    new = revisions.apply_revisions(detail, revisions.revised_quarters(lines), ["Code", "Year", "Quarter"], "Total_Wages")
+        ("r1/f", 2, 40, "C0001", 2020, 1, 8), ("r0/f", 9, 40, "C0001", 2020, 1, 7), ("r0/f", 1, 41, "C0001", 2020, 1, 1),
+        ("r0/f", 1, 40, "C0001", 2020, 2, 3), ("r0/f", 1, 40, "C0001", 2020, 3, None), ("r0/f", 2, 40, "C0001", 2020, 3, 2)],
+        "path string, line_no long, agglvl_code long, area_code string, year long, quarter long, total_qtrly_wages long")
+    new = revisions.apply_revisions(detail.withColumn("area_code", area_code("Code")), revisions.revised_quarters(lines),
+                                    ["area_code", "Year", "Quarter"], "Total_Wages")
     assert {r.Quarter: r.Total_Wages for r in new.collect()} == {1: 7, 2: 3, 3: 6}
 
 

@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from housegap.operators import incremental
 from housegap.session import work_path
-from housegap.sources import lake, marts, stores
+from housegap.sources import lake, marts, partitions, stores
+from housegap.sources.cache_listing import list_files
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -66,11 +68,10 @@ def test_lake_run_rerun_force(spark):
                                   ("C4266_2020_2.csv.tmp", 0, 40, 2020, 2)],
                                  "file_name string, row_no long, agglvl_code long, year long, qtr long")
     out = work_path(spark, "lake_test")
-    from housegap.sources.cache_listing import list_files
 
     def run(listing, force=False):
         plan = lake.lake_plan(rows, listing, force).checkpoint()
-        lake.write_lake(rows, plan, out)
+        lake.write_lake(lake.lake_rows(rows, listing, force), out)
         c = lake.counts(plan).first()
         return c.written, c.skipped
 
@@ -99,9 +100,32 @@ def test_marts_init_keeps_existing_rows(spark):
 def test_a_stopped_write_changes_nothing(spark):
     path = work_path(spark, "stopped_test")
     stores.write_store(_wage_rows(spark, [(1, 2020, 1, 0)]), path, "wages")
-    # What a write leaves that was stopped before its commit.
-    _wage_rows(spark, [(1, 2020, 9, 0)]).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/v00000002")
+    # What a write leaves that was stopped before its commit: rows, and a draft of the commit file.
+    _wage_rows(spark, [(1, 2020, 9, 0)]).withColumn("_part", F.lit("2020")).write.partitionBy("_part").parquet(f"{path}/rows-stopped")
+    spark.createDataFrame([("{",)], "value string").coalesce(1).write.text(f"{path}/commits/draft-rows-stopped")
     assert [r.Total_Wages for r in stores.read_store(spark, path, "wages").collect()] == [1]
     stores.upsert_keep_last(spark, path, _wage_rows(spark, [(1, 2020, 2, 1)]), "wages")
     assert [r.Total_Wages for r in stores.read_store(spark, path, "wages").collect()] == [2]
+
+
+def test_an_update_writes_only_the_years_it_touches(spark):
+    path = work_path(spark, "partitions_test")
+    stores.write_store(_wage_rows(spark, [(1, 2019, 1, 0), (1, 2020, 2, 0), (2, 2021, 3, 0)]), path, "wages")
+    before = partitions.current_partitions(spark, path)
+    stores.upsert_keep_last(spark, path, _wage_rows(spark, [(1, 2020, 5, 1), (1, 2022, 6, 1)]), "wages")
+    after = partitions.current_partitions(spark, path)
+    assert after["2019"] == before["2019"] and after["2021"] == before["2021"] and after["2020"] != before["2020"]
+    written = [row.path for row in list_files(spark, path).collect() if after["2020"].split("/")[0] in row.path]
+    assert {p.split("_part=")[1].split("/")[0] for p in written if p.endswith(".parquet")} == {"2020", "2022"}
+    got = {(r.Code, r.Year): r.Total_Wages for r in stores.read_store(spark, path, "wages").collect()}
+    assert got == {(1, 2019): 1, (1, 2020): 5, (2, 2021): 3, (1, 2022): 6}
+    stores.upsert_keep_last(spark, path, _wage_rows(spark, []), "wages")
+    assert partitions.current_partitions(spark, path) == after
+
+
+def test_rows_of_other_partitions_are_refused(spark):
+    path = work_path(spark, "refused_test")
+    rows = _wage_rows(spark, [(1, 2020, 1, 0)])
+    with pytest.raises(ValueError, match="2020"):
+        partitions.write_partitions(rows, path, ["Year"], {"2019"})
+    assert partitions.current_partitions(spark, path) is None
