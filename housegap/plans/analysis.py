@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from housegap.functions.codes import area_code
-from housegap.operators import indices, permits, revisions, wages
+from housegap.operators import housing_types, indices, permits, revisions, sectors, wages
 from housegap.plans import inputs
 from housegap.session import work_path
 from housegap.sources import marts, permit_months, stores, wage_csv, workbooks
@@ -62,6 +62,26 @@ def annual_permit_series(spark: SparkSession, root: str, out_dir: str | None = N
     return permits.annual_from_months(monthly_permits(spark, root, out_dir))
 
 
+def wage_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each metro-quarter's wage total against the sum of its ownership totals, 2014-2024."""
+    return sectors.wage_total_check(wage_series(spark, root).detail, inputs.wage_rows(spark, root))
+
+
+def industry_wage_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage points of real wage growth that each industry sector added, 2015-2024."""
+    annual = written(wage_series(spark, root).annual, f"{work_path(spark, 'industries')}/annual")
+    return sectors.industry_wage_growth(inputs.metros(spark, root), inputs.wage_rows(spark, root), annual,
+                                        inputs.price_index(spark, root), inputs.ANALYSIS_YEARS, inputs.TARGET_YEAR)
+
+
+def housing_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Permitted units by building size per metro and year, 2014-2024."""
+    reports = read_table(spark, root, "permit_report_files").select("path", "content")
+    grid = read_table(spark, root, "permit_sheet_rows").select("path", "row_no", "cells")
+    records = permit_months.text_month_records(reports, units=True).unionByName(permit_months.sheet_month_records(grid, units=True))
+    return housing_types.housing_type_mix(inputs.metros(spark, root), records, inputs.ANALYSIS_YEARS)
+
+
 def coverage_check(spark: SparkSession, root: str) -> DataFrame:
     """Wage quarters and permit months behind each metro-year, which tell real zeros from gaps."""
     return revisions.coverage(wage_series(spark, root).detail, permit_series(spark, root).detail)

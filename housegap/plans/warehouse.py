@@ -10,58 +10,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housegap.operators import incremental, indices, permits, quality, wages
+from housegap.operators.grid import metro_quarters
 from housegap.operators.numbering import numbered
+from housegap.operators.scorecard import METRO_SCORECARD
 from housegap.plans import inputs
+from housegap.plans.requests import Request, request
 from housegap.session import work_path
-from housegap.sources import cache_listing, lake, marts, metro_dim, stores
+from housegap.sources import cache_listing, lake, marts, metro_dim, stores, wage_csv
 from housegap.sources.tables import read_table, written
 
 log = logging.getLogger(__name__)
 
 
-def ensure_wages(spark: SparkSession, root: str, store_path: str, years=inputs.ANALYSIS_YEARS,
-                 quarters=inputs.ALL_QUARTERS, wage_rows: DataFrame | None = None,
-                 initial: DataFrame | None = None) -> incremental.EnsureResult:
-    """Make the wage store cover all metros and the given years, from the folder's wage lines or the given ones."""
+def ensure_wages(spark: SparkSession, root: str, store_path: str, wanted: Request,
+                 wage_rows: DataFrame | None = None, initial: DataFrame | None = None) -> incremental.EnsureResult:
+    """Make the wage store cover a request, from the folder's wage lines or the given ones."""
     rows = inputs.wage_rows(spark, root) if wage_rows is None else wage_rows
     prices = inputs.price_index(spark, root)
     return incremental.ensure_annual(
-        spark, store_path, "wages", inputs.metros(spark, root), years,
-        lambda scope: wages.quarterly_wages(scope, rows, years, quarters),
+        spark, store_path, "wages", wanted.metros, wanted.years,
+        lambda scope: wages.quarterly_wages(scope, rows, wanted.years, wanted.quarters),
         lambda detail: wages.annual_from_quarters(detail, prices, inputs.TARGET_YEAR), initial)
 
 
-def ensure_permits(spark: SparkSession, root: str, store_path: str, years=inputs.ANALYSIS_YEARS,
+def ensure_permits(spark: SparkSession, root: str, store_path: str, wanted: Request,
                    initial: DataFrame | None = None) -> incremental.EnsureResult:
-    """Make the permit store cover all metros and the given years."""
+    """Make the permit store cover a request, with the months of its quarters."""
     return incremental.ensure_annual(
-        spark, store_path, "permits", inputs.metros(spark, root), years,
-        lambda scope: permits.monthly_permits(scope, inputs.permit_records(spark, root), years),
+        spark, store_path, "permits", wanted.metros, wanted.years,
+        lambda scope: permits.reported_months(scope, inputs.permit_records(spark, root), wanted.years,
+                                              wanted.quarters).drop("reported"),
         permits.annual_from_months, initial)
 
 
 def ensure_annual_wages(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Incremental annual wages. A new store starts from the stored wage table."""
-    return ensure_wages(spark, root, store_path or work_path(spark, "wages_store"),
+    return ensure_wages(spark, root, store_path or work_path(spark, "wages_store"), request(spark, root),
                         initial=read_table(spark, root, "annual_wage_store")).annual
 
 
 def ensure_annual_permits(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Incremental annual permits. A new store starts from the stored permit table."""
-    return ensure_permits(spark, root, store_path or work_path(spark, "permits_store"),
+    return ensure_permits(spark, root, store_path or work_path(spark, "permits_store"), request(spark, root),
                           initial=read_table(spark, root, "annual_permit_store")).annual
 
 
-def refresh_stores(spark: SparkSession, root: str, store_dir: str, years=inputs.ANALYSIS_YEARS,
+def refresh_stores(spark: SparkSession, root: str, store_dir: str, wanted: Request,
                    wage_rows: DataFrame | None = None, initial_wages: DataFrame | None = None,
                    initial_permits: DataFrame | None = None) -> tuple[incremental.EnsureResult, incremental.EnsureResult]:
-    """Bring both annual stores of ``store_dir`` up to date.
+    """Bring both annual stores of ``store_dir`` up to a request.
 
     What was done is added to its table ``refreshes``, and the keys that were missing to ``refresh_gaps``.
     """
-    w = ensure_wages(spark, root, f"{store_dir}/wages", years, wage_rows=wage_rows, initial=initial_wages)
-    p = ensure_permits(spark, root, f"{store_dir}/permits", years, initial=initial_permits)
-    done = [(kind, r.rebuilt_metros, min(years), max(years), r.rows_written) for kind, r in (("wages", w), ("permits", p))]
+    w = ensure_wages(spark, root, f"{store_dir}/wages", wanted, wage_rows=wage_rows, initial=initial_wages)
+    p = ensure_permits(spark, root, f"{store_dir}/permits", wanted, initial=initial_permits)
+    done = [(kind, r.rebuilt_metros, min(wanted.years), max(wanted.years), r.rows_written) for kind, r in (("wages", w), ("permits", p))]
     (spark.createDataFrame(done, "store string, metros bigint, first_year bigint, last_year bigint, rows_written bigint")
      .withColumn("refreshed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{store_dir}/refreshes"))
     gaps = [r.missing_keys.select(F.lit(kind).alias("store"), "Code", "Year") for kind, r in (("wages", w), ("permits", p))]
@@ -101,18 +104,56 @@ def publish_fresh(spark: SparkSession, root: str, mart_dir: str) -> DataFrame:
         "wages_metrics": quarters, "permits_metrics": months})
 
 
-def analysis_refresh(spark: SparkSession, root: str, store_dir: str | None = None,
-                     mart_dir: str | None = None) -> DataFrame:
-    """Full run: ensure both stores, compute both indices, publish the four marts."""
+@dataclass
+class Refresh:
+    """Requested slices of both stores, and the two metric tables that were published."""
+    wages: DataFrame
+    permits: DataFrame
+    annual: DataFrame
+    cumulative: DataFrame
+
+
+def refresh_analysis(spark: SparkSession, root: str, wanted: Request, store_dir: str | None = None,
+                     mart_dir: str | None = None) -> Refresh:
+    """Bring both stores up to a request, compute both indices from them and publish the four marts.
+
+    Other metros' rows in the stores and marts stay as they are.
+    """
     out = work_path(spark, "refresh")
-    w, p = refresh_stores(spark, root, store_dir or f"{out}/stores",
+    w, p = refresh_stores(spark, root, store_dir or f"{out}/stores", wanted,
                           initial_wages=read_table(spark, root, "annual_wage_store"),
                           initial_permits=read_table(spark, root, "annual_permit_store"))
     annual = written(indices.zoning_pressure(w.annual, p.annual), f"{out}/annual")
-    cumulative = written(indices.structural_gap(w.annual, p.annual, inputs.BASE_YEAR), f"{out}/cumulative")
+    cumulative = written(indices.structural_gap(w.annual, p.annual, wanted.base_year), f"{out}/cumulative")
     publish(spark, mart_dir or f"{out}/marts", {"annual_metrics": annual, "cumulative_metrics": cumulative,
                                                 "wages_metrics": w.detail, "permits_metrics": p.detail})
-    return annual
+    return Refresh(w.annual, p.annual, annual, cumulative)
+
+
+def analysis_refresh(spark: SparkSession, root: str, store_dir: str | None = None,
+                     mart_dir: str | None = None) -> DataFrame:
+    """Full run over all metros and years; returns the annual metrics."""
+    return refresh_analysis(spark, root, request(spark, root), store_dir, mart_dir).annual
+
+
+def chosen_analysis(spark: SparkSession, root: str, wanted: Request, store_dir: str | None = None,
+                    mart_dir: str | None = None) -> DataFrame:
+    """The analysis of chosen metros and years: one row per metro and year with both indices side by side."""
+    done = refresh_analysis(spark, root, wanted, store_dir, mart_dir)
+    keys = ["Code", "Year"]
+    return (done.wages.join(done.permits.drop("Area"), keys)
+            .join(done.annual.select(*keys, "Zoning_Pressure"), keys, "left")
+            .join(done.cumulative.select(*keys, "Structural_Gap"), keys, "left")
+            .select("Area", *keys, "Total_Wages", "Real_Total_Wages", "Change_Real_Wage", "Total_Permits", "Change_Permit",
+                    "Zoning_Pressure", "Structural_Gap"))
+
+
+def metro_scorecard(spark: SparkSession, root: str, mart_dir: str | None = None) -> DataFrame:
+    """Publish the marts from the raw files, then rate each metro by SQL over them."""
+    out = mart_dir or work_path(spark, "marts")
+    publish_fresh(spark, root, out)
+    marts.register_marts(spark, out)
+    return spark.sql(METRO_SCORECARD)
 
 
 @dataclass
@@ -179,6 +220,26 @@ def build_lake(spark: SparkSession, root: str, lake_dir: str | None = None,
     return plan
 
 
+def lake_wage_series(spark: SparkSession, root: str, lake_dir: str | None = None) -> DataFrame:
+    """Annual wages read from a new wage lake, in which revised files have replaced their partitions.
+
+    ``revised_quarters`` counts the quarters of a year that came from revised files.
+    Revised files that lack columns are listed in the table ``<lake>_unusable``.
+    """
+    out = lake_dir or work_path(spark, "revised_lake")
+    revised = read_table(spark, root, "wage_csv_files")
+    written(wage_csv.unusable_files(revised), f"{out}_unusable")
+    lake.write_lake(lake.lake_rows(inputs.wage_rows(spark, root), None, force=True), out)
+    lake.write_lake(lake.revised_rows(written(wage_csv.wage_csv_lines(revised), f"{out}_revised")), out)
+    keys = ["Code", "Year", "Quarter"]
+    detail = written(metro_quarters(inputs.metros(spark, root), inputs.ANALYSIS_YEARS, inputs.ALL_QUARTERS)
+                     .join(lake.lake_quarters(spark, out), keys, "left"), f"{out}_quarters")
+    counts = detail.groupBy("Code", "Year").agg(F.count_if("revised").alias("revised_quarters"))
+    return wages.annual_from_quarters(detail, inputs.price_index(spark, root), inputs.TARGET_YEAR).join(
+        counts, ["Code", "Year"]).select("Area", "Code", "Year", "Total_Wages", "Real_Total_Wages", "Change_Real_Wage",
+                                         "revised_quarters")
+
+
 def wage_lake_build(spark: SparkSession, root: str) -> DataFrame:
     return build_lake(spark, root)
 

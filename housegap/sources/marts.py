@@ -39,6 +39,8 @@ MART_KEYS = {
 }
 # Marts of quarterly and monthly detail, which a run without rebuilt detail leaves alone.
 DETAIL_MARTS = ("wages_metrics", "permits_metrics")
+#: Application and folder that each view shows.
+_REGISTERED: dict[str, tuple[str, str]] = {}
 
 
 def mart_path(out_dir: str, name: str) -> str:
@@ -58,10 +60,24 @@ def read_mart(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return spark.read.schema(MART_SCHEMAS[name]).parquet(latest)
 
 
+def register_marts(spark: SparkSession, out_dir: str) -> None:
+    """Make each mart readable in SQL by its name, in this session.
+
+    The names show the marts as they are now; publishing through this session
+    renews them. A later session registers the same folder again.
+    """
+    for name in MART_SCHEMAS:
+        read_mart(spark, out_dir, name).createOrReplaceTempView(name)
+        _REGISTERED[name] = (spark.sparkContext.applicationId, out_dir)
+
+
 def write_mart(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Replace a whole mart by ``df`` and read it back."""
     write_version(conform(df, name), mart_path(out_dir, name))
-    return read_mart(spark, out_dir, name)
+    mart = read_mart(spark, out_dir, name)
+    if _REGISTERED.get(name) == (spark.sparkContext.applicationId, out_dir):
+        mart.createOrReplaceTempView(name)
+    return mart
 
 
 def init_marts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ MONTH_FILE_PATTERN = r"CBSA_(\d{4})_(\d{2})\.csv$"
 MONTH_FILE_SCHEMA = ("CBSA string, Name string, Total string, path string, ord string, "
                      "group string, Year int, Month int")
 NORMALIZED_COLUMNS = ("Year", "Month", "CBSA", "Name", "Total")
+# Units by building size: name in the reports and the column of the workbooks.
+UNIT_COLUMNS = {"Unit1": "1 Unit", "Unit2": "2 Units", "Unit3_4": "3 and 4 Units", "Unit5p": "5 Units or More"}
 
 
 def _month_key(year, month):
@@ -38,29 +40,31 @@ def _group(path_col="path"):
     return F.element_at(F.split(F.col(path_col), "/"), -2)
 
 
-def text_month_records(report_files: DataFrame) -> DataFrame:
+def text_month_records(report_files: DataFrame, units: bool = False) -> DataFrame:
     """Typed text-era records as normalised rows with origin columns."""
-    return typed_month_records(permit_text.typed_records(permit_text.text_records(report_files)))
+    return typed_month_records(permit_text.typed_records(permit_text.text_records(report_files)), units)
 
 
-def typed_month_records(typed: DataFrame) -> DataFrame:
-    """Typed report records as normalised rows with origin columns."""
+def typed_month_records(typed: DataFrame, units: bool = False) -> DataFrame:
+    """Typed report records as normalised rows with origin columns, if asked for with units by building size."""
     y = F.regexp_extract("path", permit_text.TEXT_FILE_PATTERN, 1).try_cast("long")
     m = F.regexp_extract("path", permit_text.TEXT_FILE_PATTERN, 2).try_cast("long")
     return (typed.select(
         y.alias("Year"), m.alias("Month"), F.col("CBSA").try_cast("long").alias("CBSA"),
-        "Name", "Total", _group().alias("group"), "path", F.col("line_no").alias("ord"))
+        "Name", "Total", _group().alias("group"), "path", F.col("line_no").alias("ord"),
+        *(UNIT_COLUMNS if units else ()))
         .filter(_month_key(F.col("Year"), F.col("Month"))
                 <= _month_key(*LAST_TEXT_MONTH)))
 
 
-def sheet_month_records(grid: DataFrame) -> DataFrame:
-    """Workbook records as normalised rows with origin columns."""
-    rec = permit_sheets.sheet_records(grid)
+def sheet_month_records(grid: DataFrame, units: bool = False) -> DataFrame:
+    """Workbook records as normalised rows with origin columns, if asked for with units by building size."""
+    rec = permit_sheets.sheet_records(grid, UNIT_COLUMNS if units else None)
     y = F.regexp_extract("path", permit_sheets.SHEET_FILE_PATTERN, 1).try_cast("long")
     m = F.regexp_extract("path", permit_sheets.SHEET_FILE_PATTERN, 2).try_cast("long")
     return (rec.select(y.alias("Year"), m.alias("Month"), "CBSA", "Name", "Total",
-                       _group().alias("group"), "path", F.col("row_no").alias("ord"))
+                       _group().alias("group"), "path", F.col("row_no").alias("ord"),
+                       *(UNIT_COLUMNS if units else ()))
             .filter(_month_key(F.col("Year"), F.col("Month"))
                     > _month_key(*LAST_TEXT_MONTH)))
 

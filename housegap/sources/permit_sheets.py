@@ -98,23 +98,25 @@ def missing_required(grid: DataFrame) -> DataFrame:
             .filter(F.size("missing") > 0))
 
 
-def sheet_records(grid: DataFrame) -> DataFrame:
+def sheet_records(grid: DataFrame, more: dict[str, str] | None = None) -> DataFrame:
     """Body rows of workbooks with all required columns, read by name.
 
-    Returns path, row_no, CBSA (long), Name, Total (long or NULL). Rows whose
+    Returns path, row_no, CBSA (long), Name, Total (long or NULL), and the numbers in
+    ``more``, which maps names of further columns to sheet columns. Rows whose
     trimmed CBSA cell is not an integer (footers, notes) are skipped.
     """
-    named = header_names(grid)
-    pos = {c: F.array_position("names", c) for c in REQUIRED_SHEET_COLUMNS}
+    named, more = header_names(grid), more or {}
+    pos = {c: F.array_position("names", c) for c in (*REQUIRED_SHEET_COLUMNS, *more.values())}
     named = named.select("path", "header_row_no",
                          *[p.alias(f"pos_{c}") for c, p in pos.items()])
     named = named.filter(" AND ".join(f"pos_{c} > 0" for c in REQUIRED_SHEET_COLUMNS))
     body = grid.join(named, "path").filter(F.col("row_no") > F.col("header_row_no"))
 
     def cell(c):
-        return F.try_element_at("cells", F.col(f"pos_{c}").cast("int"))
+        return F.get("cells", F.col(f"`pos_{c}`").cast("int") - 1)
     code = _strip(cell("CBSA")).try_cast("long")
     return (body.select("path", F.col("row_no").cast("long").alias("row_no"),
                         code.alias("CBSA"), cell("Name").alias("Name"),
-                        _strip(cell("Total")).try_cast("long").alias("Total"))
+                        _strip(cell("Total")).try_cast("long").alias("Total"),
+                        *[_strip(cell(c)).try_cast("long").alias(n) for n, c in more.items()])
             .filter(F.col("CBSA").isNotNull()))

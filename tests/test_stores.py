@@ -9,6 +9,7 @@ from housegap.operators import incremental
 from housegap.session import work_path
 from housegap.sources import lake, marts, partitions, stores
 from housegap.sources.cache_listing import list_files
+from housegap.streaming import wage_stream
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -129,3 +130,20 @@ def test_rows_of_other_partitions_are_refused(spark):
     with pytest.raises(ValueError, match="2020"):
         partitions.write_partitions(rows, path, ["Year"], {"2019"})
     assert partitions.current_partitions(spark, path) is None
+
+
+def test_a_stream_write_stopped_before_its_commit_loses_nothing(spark, monkeypatch):
+    path = work_path(spark, "stream_test")
+    shape = "file_name string, first_row long, v long"
+    wage_stream.upsert_detail(spark, path, spark.createDataFrame([("C0001_2020_1.csv", 0, 1), ("C0002_2020_1.csv", 0, 2)], shape))
+    late = spark.createDataFrame([("C0002_2020_1.csv", 0, 3), ("C0003_2021_1.csv", 0, 4)], shape)
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(partitions.json, "dumps", stop)
+        wage_stream.upsert_detail(spark, path, late)
+    assert {r.Code: r.Total_Wages for r in wage_stream.read_detail(spark, path).collect()} == {10: 1, 20: 2}
+    wage_stream.upsert_detail(spark, path, late)
+    assert {r.Code: r.Total_Wages for r in wage_stream.read_detail(spark, path).collect()} == {10: 1, 20: 3, 30: 4}
