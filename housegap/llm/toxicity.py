@@ -36,6 +36,9 @@ LEAST_LETTERS = 6
 PRIOR_WEIGHTS = (-6.0, 6.0, 0.0, 0.0)
 REJECT_FROM = 0.3
 
+#: Words whose scores a Python worker keeps at hand.
+REMEMBERED_WORDS = 80_000
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -115,7 +118,7 @@ def evidence(text: F.Column, ratios: dict[str, float], spark: SparkSession) -> F
 
     @F.pandas_udf("top double, mean double, variety double")
     def weigh(texts: pd.Series) -> pd.DataFrame:
-        words = Remembered(lambda word: _word_score(shared.value, word))
+        words = Remembered(lambda word: _word_score(shared.value, word), REMEMBERED_WORDS)
         rows = []
         for text in texts:
             found = Counter(_WORD.findall((text or "").lower()))
