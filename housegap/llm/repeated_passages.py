@@ -11,14 +11,22 @@ many times the corpus in memory. Three steps keep the work small:
    gram with another.
 3. The suffixes of those stretches are sorted in blocks of whole grams, one block
    at a time, with a difference cover against long common prefixes.
+
+A gram that very many stretches share, such as one from a frequent line, is too much
+for one block. Its windows are then divided by where they hold the gram, and each part
+is dealt out by the bytes that all windows of the part have in common. Parts with
+common bytes of their own are done, equal ones are merged, and the rest is divided
+again while it is too much for a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +39,9 @@ LENGTH = 200
 PART_BYTES = 1 << 20
 PLACE_BITS = np.uint64(21)
 BLOCK_BYTES = 1 << 20
-#: Grams with more distinct stretches than this are compared window by window across all tasks.
+#: Texts whose stretches a task holds before it passes them on.
+SLICE = 500
+#: Grams with more distinct stretches than this are divided.
 CROWD = 2_000
 
 _STRETCHES = "row long, start int, n int, gram long, body long"
@@ -57,10 +67,16 @@ def _minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:stop], out[width - have:width - have + stop])
 
 
+def _table(found: list[tuple]) -> pd.DataFrame:
+    columns = [np.concatenate(c) for c in zip(*found)]
+    found.clear()
+    return pd.DataFrame(dict(zip(("row", "start", "n", "gram", "body"), columns)))
+
+
 def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     up, down = _powers()
+    found: list[tuple] = []
     for pdf in batches:
-        found = []
         for row, text in zip(pdf["row"], pdf["text"]):
             data = np.frombuffer(text, dtype=np.uint8)
             for at in range(0, len(data) - LENGTH + 1, PART_BYTES):
@@ -76,18 +92,20 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 total = total.astype(np.uint64)
                 body = mixed((total[cuts + sizes + LENGTH - 1] - total[cuts]) * down[cuts] + sizes.astype(np.uint64))
                 found.append((np.full(len(cuts), row), cuts + at, sizes, gram.view(np.int64), body.view(np.int64)))
-        if found:
-            columns = [np.concatenate(c) for c in zip(*found)]
-            yield pd.DataFrame(dict(zip(("row", "start", "n", "gram", "body"), columns)))
+            if len(found) >= SLICE:
+                yield _table(found)
+    if found:
+        yield _table(found)
 
 
 def _sorted_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Ranges of repeated windows in stretches that arrive ordered by gram."""
+    """Ranges of repeated windows in stretches, or parts of them from ``shift`` on, that arrive ordered by ``key``."""
     def solve(block: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for gram, body, hit in zip(block["gram"], block["body"], repeated_starts(block["text"].tolist(), LENGTH)):
+        for gram, body, shift, hit in zip(block["gram"], block["body"], block["shift"],
+                                          repeated_starts(block["text"].tolist(), LENGTH)):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]])))
-            rows += [(gram, body, lo, hi) for lo, hi in edges.reshape(-1, 2).tolist()]
+            rows += [(gram, body, shift + lo, shift + hi) for lo, hi in edges.reshape(-1, 2).tolist()]
         return pd.DataFrame(rows, columns=["gram", "body", "low", "high"])
 
     waiting: list[pd.DataFrame] = []
@@ -95,26 +113,80 @@ def _sorted_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting.append(pdf)
         if sum(int(w["text"].str.len().sum()) for w in waiting) >= BLOCK_BYTES:
             rows = pd.concat(waiting, ignore_index=True)
-            last = rows["gram"] == rows["gram"].iloc[-1]  # more of this gram may follow
+            last = rows["key"] == rows["key"].iloc[-1]  # more of this key may follow
             ready, waiting = rows[~last], [rows[last]]
-            sizes = ready["text"].str.len().groupby(ready["gram"], sort=False).sum().cumsum() // BLOCK_BYTES
-            for _, block in ready.groupby(ready["gram"].map(sizes), sort=False):
+            sizes = ready["text"].str.len().groupby(ready["key"], sort=False).sum().cumsum() // BLOCK_BYTES
+            for _, block in ready.groupby(ready["key"].map(sizes), sort=False):
                 yield solve(block)
     if waiting:
         yield solve(pd.concat(waiting, ignore_index=True))
 
 
+_RANGE = "gram long, body long, low int, high int"
+_PART = "key long, whole long, gram long, body long, place int, shift int, text binary"
+
+
+def _sorted_ranges(parts: DataFrame) -> DataFrame:
+    """Ranges of windows that occur again among parts (key, gram, body, shift, text) of one key."""
+    ordered = parts.select("key", "gram", "body", "shift", "text").repartition("key").sortWithinPartitions("key")
+    return ordered.mapInPandas(_sorted_blocks, _RANGE)
+
+
+def _place(text: bytes, gram: int) -> int:
+    """Where a stretch holds the gram that its windows elect."""
+    hashes = mixed(prefix_hashes(np.frombuffer(text, dtype=np.uint8))).view(np.int64)
+    return int(np.argmax(hashes == gram))
+
+
+def _divider(width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Cuts parts so that each holds the windows with the gram at one of ``width`` neighbouring offsets."""
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for gram, body, place, shift, text in zip(*(pdf[c] for c in ("gram", "body", "place", "shift", "text"))):
+                place = _place(text, gram) if place < 0 else place
+                windows = len(text) - LENGTH + 1
+                for cell in range((place - windows + 1) // width, place // width + 1):
+                    first, last = place - (cell + 1) * width + 1, place - cell * width
+                    low, high = max(first, 0), min(last, windows - 1)
+                    part = text[low:high + LENGTH]
+                    # All windows of the cell hold these bytes, whichever of them a stretch has.
+                    key = xxhash.xxh3_64_intdigest(text[last:first + LENGTH], (gram + cell * width) % (1 << 64))
+                    whole = xxhash.xxh3_64_intdigest(part, low - first)
+                    rows.append((key - (1 << 63), whole - (1 << 63), gram, body, place - low, shift + low, part))
+            yield pd.DataFrame(rows, columns=["key", "whole", "gram", "body", "place", "shift", "text"])
+
+    return divide
+
+
+def _crowded_repeats(bodies: DataFrame, crowd: int) -> DataFrame:
+    """Ranges of repeated windows in the stretches of crowded grams."""
+    parts = bodies.select("gram", "body", F.lit(-1).alias("place"), F.lit(0).alias("shift"), "text")
+    found, width = [], LENGTH - PREFIX + 1
+    while width > 1:
+        width = -(-width // 2)
+        cut = stored(parts.mapInPandas(_divider(width), _PART), "passage-parts")
+        unlike = stored(cut.groupBy("key", "whole").agg(F.count("*").alias("seen"), F.min(F.struct(
+            "gram", "body", "place", "shift", "text")).alias("part")), "passage-unlike")
+        # Parts that are equal as a whole repeat as a whole; one of them stands for all from here on.
+        found.append(cut.join(unlike.filter("seen > 1").select("key", "whole"), ["key", "whole"], "left_semi").select(
+            "gram", "body", F.col("shift").alias("low"), (F.col("shift") + F.octet_length("text") - LENGTH + 1).alias("high")))
+        sizes = unlike.groupBy("key").agg(F.count("*").alias("parts")).filter("parts > 1")
+        shared = stored(unlike.join(sizes, "key").select("key", "parts", "part.*"), "passage-divided")
+        found.append(_sorted_ranges(shared.filter(F.col("parts") <= crowd)))
+        parts = shared.filter(F.col("parts") > crowd)
+        if parts.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
+
+
 def _repeats(bodies: DataFrame, crowd: int) -> DataFrame:
     """Ranges (gram, body, low, high) of windows that occur again in another stretch or place."""
-    sizes = bodies.groupBy("gram").count().filter(F.col("count") > crowd).select("gram")
-    ordered = bodies.join(sizes, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
-    few = ordered.select("gram", "body", "text").mapInPandas(_sorted_blocks, "gram long, body long, low int, high int")
-    windows = (bodies.join(sizes, "gram", "left_semi")
-               .select("gram", "body", "text", F.explode(F.expr(f"sequence(1, octet_length(text) - {LENGTH - 1})")).alias("i"))
-               .select("gram", "body", "i", F.md5(F.substr("text", F.col("i"), F.lit(LENGTH))).alias("window")))
-    again = windows.groupBy("window").count().filter("count > 1").select("window")
-    return few.unionByName(windows.join(again, "window").select(
-        "gram", "body", (F.col("i") - 1).alias("low"), F.col("i").alias("high")))
+    crowded = stored(bodies.groupBy("gram").count().filter(F.col("count") > crowd).select("gram"), "passage-crowded")
+    few = bodies.join(crowded, "gram", "left_anti").withColumns({"key": F.col("gram"), "shift": F.lit(0)})
+    if crowded.isEmpty():
+        return _sorted_ranges(few)
+    return _sorted_ranges(few).unionByName(_crowded_repeats(bodies.join(crowded, "gram", "left_semi"), crowd))
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
