@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from housegap.functions.codes import area_code
 from housegap.functions.ratio import ratio
 from housegap.operators import wages
-from housegap.operators.grid import metro_years
 from housegap.sources.wage_files import METRO_TOTAL_LEVEL, WAGE_FILE_PATTERN, file_keys
 
 #: Aggregation levels of the totals by ownership, and by ownership and industry sector.
