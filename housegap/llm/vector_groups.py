@@ -5,10 +5,15 @@ coordinates make balanced bits. The code is cut into chunks, one hash table each
 A vector is filed in every table under its chunk and all values one bit away, so
 vectors whose chunks differ by up to two bits meet. Every pair that meets in any
 table is then compared by the cosine of the original vectors.
+
+How many bits of similar vectors differ depends on the data: where all vectors lean
+towards one direction, even similar ones look far apart once that is taken away. So the
+size and number of the tables follow from differences measured on a sample.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,9 +26,15 @@ from housegap.session import ship_package
 from housegap.sources.tables import read_table
 
 MIN_COSINE = 0.95
-CHUNK_BITS = 24
-#: At the lowest linked cosine about 2.4 of a chunk's bits differ; with eight tables one pair in a thousand is missed.
-TABLES = 8
+#: Expected share of pairs at just the lowest linked cosine that meet in no table.
+MISSED_PAIRS = 0.001
+#: Sizes that a chunk may have, in bits.
+CHUNK_SIZES = range(8, 33, 4)
+#: Chunks that would need so many tables are too long; shorter ones do with fewer.
+MOST_TABLES = 1_000
+#: Bits and pairs by which differences are measured.
+MEASURED_BITS = 512
+MEASURED_PAIRS = 4_000
 #: Vectors that the rotations are learnt from; the index holds every vector.
 TRAINING_VECTORS = 20_000
 TRAINING_PASSES = 30
@@ -53,17 +64,52 @@ def _matrix(vectors: pd.Series, size: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _filer(turn: np.ndarray, centre: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    flips = np.concatenate([[0], 1 << np.arange(CHUNK_BITS)])
+def _meeting(differ: np.ndarray, bits: int) -> np.ndarray:
+    """Chance that chunks differ by two bits at most, if each bit does with probability ``differ``."""
+    return sum(math.comb(bits, k) * differ ** k * (1 - differ) ** (bits - k) for k in range(3))
+
+
+def table_plan(unit: np.ndarray, rows: int, min_cosine: float = MIN_COSINE, seed: int = 11) -> tuple[int, int]:
+    """Bits of a chunk and number of tables that find similar pairs among ``rows`` vectors with the least work.
+
+    Every sampled unit vector gets a partner at just ``min_cosine``, half of them in a
+    random direction and half towards another vector of the sample.
+    """
+    rng = np.random.default_rng(seed)
+    centre = unit.mean(axis=0)
+    turn = learn_rotations(unit - centre, MEASURED_BITS, passes=5)
+    own = unit[rng.integers(len(unit), size=MEASURED_PAIRS)]
+    other = unit[rng.integers(len(unit), size=MEASURED_PAIRS)]
+    away = other + 1e-9 * rng.standard_normal(other.shape)
+    away[::2] = rng.standard_normal(away[::2].shape)
+    away -= (away * own).sum(axis=1, keepdims=True) * own
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    partner = min_cosine * own + math.sqrt(max(0.0, 1 - min_cosine ** 2)) * away
+    signs, near, far = ((v - centre) @ turn >= 0 for v in (own, partner, other))
+    similar, any_two = (signs != near).mean(axis=1), (signs != far).mean(axis=1)
+    plans = []
+    for bits in CHUNK_SIZES:
+        missed, tables = 1 - _meeting(similar, bits), 1
+        while (missed ** tables).mean() > MISSED_PAIRS and tables < MOST_TABLES:
+            tables += 1
+        # Work for each vector: the slots it is filed in, and the vectors that it meets there.
+        work = tables * (bits + 1 + rows * _meeting(any_two, bits).mean())
+        plans.append((work if tables < MOST_TABLES else math.inf, bits, tables))
+    return min(plans)[1:]
+
+
+def _filer(turn: np.ndarray, centre: np.ndarray, size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Files vectors under chunks of ``size`` bits."""
+    flips = np.concatenate([[0], 1 << np.arange(size)])
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             bits = (_matrix(pdf["embedding"], len(centre)) - centre) @ turn >= 0
             node = np.repeat(pdf["node"].to_numpy(), len(flips))
-            for table in range(TABLES):
-                chunk = bits[:, table * CHUNK_BITS:(table + 1) * CHUNK_BITS] @ (1 << np.arange(CHUNK_BITS))
-                yield pd.DataFrame({"slot": (chunk[:, None] ^ flips).ravel() | table << CHUNK_BITS,
-                                    "chunk": np.repeat(chunk, len(flips)) | table << CHUNK_BITS, "node": node})
+            for table in range(turn.shape[1] // size):
+                chunk = bits[:, table * size:(table + 1) * size] @ (1 << np.arange(size))
+                yield pd.DataFrame({"slot": (chunk[:, None] ^ flips).ravel() | table << size,
+                                    "chunk": np.repeat(chunk, len(flips)) | table << size, "node": node})
 
     return file
 
@@ -84,8 +130,9 @@ def similar_pairs(classes: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     size = classes.agg(F.max(F.size("embedding"))).first()[0] or 1
     unit = _matrix(sample, size) if len(sample) else np.eye(size)
     centre = unit.mean(axis=0)
-    turn = learn_rotations(unit - centre, CHUNK_BITS * TABLES)
-    filed = stored(classes.mapInPandas(_filer(turn, centre), "slot long, chunk long, node long"), "vector-slots")
+    bits, tables = table_plan(unit, classes.count(), min_cosine)
+    turn = learn_rotations(unit - centre, bits * tables)
+    filed = stored(classes.mapInPandas(_filer(turn, centre, bits), "slot long, chunk long, node long"), "vector-slots")
     a, b = filed.alias("a"), filed.alias("b")
     differ = F.col("a.chunk").bitwiseXOR(F.col("b.chunk"))
     # Vectors may share many slots of a table; the one on the lowest differing bit stands for all.

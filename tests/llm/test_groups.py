@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from housegap.llm.common import components
 from housegap.llm.repeated_passages import LENGTH, without_repeats
 from housegap.llm.simhash_groups import golay_keys, simhash_groups
-from housegap.llm.vector_groups import vector_groups
+from housegap.llm.vector_groups import similar_pairs, vector_groups
 
 DOCS = "doc_id long, text string, fp string"
 
@@ -80,6 +80,21 @@ def test_vector_groups_match_brute_force(spark):
     assert vector_groups(table.limit(0)).count() == 0
 
 
+def test_similar_vectors_are_found_among_vectors_that_lean_one_way(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    lean = np.eye(1, 64) * np.sqrt(0.85)
+    own = unit(lean + np.sqrt(0.15) * unit(rng.standard_normal((1500, 64))))
+    away = rng.standard_normal(own.shape)
+    away = unit(away - (away * own).sum(axis=1, keepdims=True) * own)
+    rows = np.concatenate([own, 0.955 * own + np.sqrt(1 - 0.955 ** 2) * away])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "node long, embedding array<double>")
+    found = similar_pairs(table).select("a", "b").toPandas()
+    cosine = np.triu(rows @ rows.T, 1) >= 0.95
+    assert cosine[found["a"], found["b"]].all() and cosine.sum() >= 1500
+    assert len(found) >= 0.99 * cosine.sum()
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(2)
     parts = ["".join(rng.choice("abc dé") for _ in range(rng.randint(90, 400))) for _ in range(5)]
