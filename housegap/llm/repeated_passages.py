@@ -36,9 +36,10 @@ from housegap.session import ship_package
 
 LENGTH = 200
 #: Texts are hashed in parts of so many bytes, whose places fit into so many bits.
-PART_BYTES = 1 << 20
-PLACE_BITS = np.uint64(21)
-BLOCK_BYTES = 1 << 20
+PART_BYTES = 1 << 17
+PLACE_BITS = np.uint64(18)
+#: Text that is sorted at once. Sorting takes some two hundred times as much memory.
+BLOCK_BYTES = 1 << 18
 #: Texts whose stretches a task holds before it passes them on.
 SLICE = 500
 #: Grams with more distinct stretches than this are divided.
