@@ -8,8 +8,8 @@ those of equal length, in parallel.
 
 The search completes one sequence at a time around the longest document left. It
 tries the fillings with the least waste first, with long documents before short
-ones, keeps the best solution so far, and gives up a branch once its waste
-excludes a better one.
+ones, and gives up a branch once its waste excludes a better solution than the best
+one so far, which at first is that of best fit.
 """
 
 from __future__ import annotations
@@ -35,22 +35,17 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Recognised inside texts as one token.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 2
-#: Sequences that the search may complete before it settles for the best solution found.
-SEARCH_STEPS = 4_000
-#: Documents of equal length are ranked in so many parts.
-RANK_PARTS = 64
+#: Fillings that the search may try before it settles for the best solution found.
+SEARCH_STEPS = 5_000
+#: Pieces of equal length are ranked in parts of about so many at most.
+RANKED_AT_ONCE = 500_000
 
 #: A filling: documents by length and number, and how many sequences are filled so.
 Filling = tuple[tuple[tuple[int, int], ...], int]
 
 
-def _fillings(room: int, counts: dict[int, int], most_waste: int) -> Iterator[tuple[tuple[int, int], ...]]:
-    """Ways to fill ``room``, the least waste first and long documents before short ones.
-
-    A filling that leaves room for a document still at hand is dominated by one
-    that includes it; such fillings come later, if at all, since they waste more.
-    """
-    sizes = sorted((s for s in counts if s <= room), reverse=True)
+def _reachable(sizes: list[int], counts: dict[int, int], room: int) -> list[int]:
+    """For each place in ``sizes``, the totals up to ``room`` that documents from there on can make, as bits."""
     mask = (1 << (room + 1)) - 1
     sums = [1] * (len(sizes) + 1)
     for i in range(len(sizes) - 1, -1, -1):
@@ -62,12 +57,24 @@ def _fillings(room: int, counts: dict[int, int], most_waste: int) -> Iterator[tu
             left -= step
             step *= 2
         sums[i] = reach
+    return sums
+
+
+def _fillings(room: int, counts: dict[int, int], most_waste: int) -> Iterator[tuple[tuple[int, int], ...]]:
+    """Undominated ways to fill ``room``, the least waste first and long documents before short ones.
+
+    A filling is dominated if a document that it leaves out would fit into its waste. So
+    one that wastes some tokens must hold all documents that are no longer than that.
+    """
+    sizes = sorted((s for s in counts if s <= room), reverse=True)
+    short: tuple[tuple[int, int], ...] = ()
+    sums = _reachable(sizes, counts, room)
 
     def parts(i: int, total: int) -> Iterator[tuple[tuple[int, int], ...]]:
         while total and i < len(sizes) and (sizes[i] > total or not sums[i] >> total & 1):
             i += 1
         if not total:
-            yield ()
+            yield short
             return
         if i == len(sizes):
             return
@@ -78,30 +85,58 @@ def _fillings(room: int, counts: dict[int, int], most_waste: int) -> Iterator[tu
                     yield ((sizes[i], n), *more) if n else more
 
     for waste in range(min(room, most_waste) + 1):
-        if sums[0] >> (room - waste) & 1:
-            yield from parts(0, room - waste)
+        if sizes and sizes[-1] <= waste:
+            short = ((sizes[-1], counts[sizes[-1]]), *short)
+            sizes.pop()
+            sums = _reachable(sizes, counts, room)
+        filled = room - waste - sum(size * n for size, n in short)
+        if filled < 0:
+            return
+        if sums[0] >> filled & 1:
+            yield from parts(0, filled)
+
+
+def best_fit(counts: dict[int, int], capacity: int) -> list[Filling]:
+    """Packs the longest documents first, each into the fullest sequence with room for it."""
+    # Sequences with equal contents are handled together: by room, their fillings and numbers.
+    opened: dict[int, list[Filling]] = {capacity: []}
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
+        for room in sorted(r for r in opened if r >= size):
+            each, groups = room // size, opened[room]
+            while left and (groups or room == capacity):
+                filling, times = groups.pop() if groups else ((), left)
+                full = min(times, left // each)
+                last = left - full * each if full < times else 0
+                for n, used in ((each, full), (last, int(last > 0)), (0, times - full - (last > 0))):
+                    if used > 0 and (n or filling):
+                        opened.setdefault(room - n * size, []).append(((*filling, (size, n)) if n else filling, used))
+                left -= full * each + last
+    return [group for groups in opened.values() for group in groups]
 
 
 def pack_lengths(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[Filling]:
-    """Fillings that hold ``counts`` documents of each length in as few sequences as the search finds."""
+    """Fillings that hold ``counts`` documents of each length in as few sequences as the search finds.
+
+    The search starts from the best-fit solution and so never needs more sequences than that.
+    """
     total = sum(size * n for size, n in counts.items())
     fewest = -(-total // capacity)
-    best: list[Filling] = []
-    best_used: int | None = None
+    best = best_fit(counts, capacity)
+    best_used = sum(times for _, times in best)
+    if best_used == fewest:
+        return best
     # One entry for each open choice: counts left, waste so far, sequences so far, fillings to try.
     path: list[Filling] = []
 
     def choices(left: dict[int, int], waste: int) -> Iterator[tuple[tuple[int, int], ...]]:
         longest = max(left)
         spare = {s: n - (s == longest) for s, n in left.items() if n > (s == longest)}
-        allowed = capacity if best_used is None else (best_used - 1) * capacity - total - waste
-        for filling in _fillings(capacity - longest, spare, allowed):
+        for filling in _fillings(capacity - longest, spare, (best_used - 1) * capacity - total - waste):
             merged = dict(filling)
             merged[longest] = merged.get(longest, 0) + 1
             yield tuple(sorted(merged.items(), reverse=True))
 
-    if not total:
-        return []
     stack = [(counts, 0, 0, choices(counts, 0))]
     while stack and steps > 0:
         left, waste, used, options = stack[-1]
@@ -111,10 +146,10 @@ def pack_lengths(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEP
             if path:
                 path.pop()
             continue
-        steps -= best_used is not None
+        steps -= 1
         times = min(left[s] // n for s, n in filling)
         wasted = waste + times * (capacity - sum(s * n for s, n in filling))
-        if best_used is not None and total + wasted > (best_used - 1) * capacity:
+        if total + wasted > (best_used - 1) * capacity:
             continue
         rest = {s: n - times * dict(filling).get(s, 0) for s, n in left.items()}
         rest = {s: n for s, n in rest.items() if n}
@@ -163,13 +198,16 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS)
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to pieces (doc_id, piece, length, ...) of 1 to ``capacity`` tokens."""
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, ranked_at_once: int = RANKED_AT_ONCE) -> DataFrame:
+    """Adds ``sequence_id`` and ``offset`` to stored pieces (doc_id, piece, length, ...) of 1 to ``capacity`` tokens.
+
+    A piece of full length is a sequence of its own and gets a negative number.
+    """
     spark = pieces.sparkSession
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)).alias("part")
-    parted = pieces.withColumn("part", part)
-    sizes = parted.groupBy("length", "part").count()
-    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    short = pieces.filter(F.col("length") < capacity)
+    counts = {r["length"]: r["count"] for r in short.groupBy("length").count().collect()}
+    parts = max(counts.values(), default=0) // ranked_at_once + 1
+    parted = short.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
     places, base = [], 0
     taken = dict.fromkeys(counts, 0)
     for filling, times in pack_lengths(counts, capacity):
@@ -180,15 +218,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
                 taken[size] += times
                 at += size
         base += times
-    # At most one filling for each length that it uses up, so this table is bounded by the capacity.
+    # A length adds a few kinds of fillings at most, so the capacity bounds this table.
     table = spark.createDataFrame(places, "length long, low long, high long, shift long, offset long")
     before = F.coalesce(F.sum("count").over(W.partitionBy("length").orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    starts = sizes.select("length", "part", before.alias("before"))
+    starts = parted.groupBy("length", "part").count().select("length", "part", before.alias("before"))
     ranked = (parted.withColumn("rank", F.row_number().over(W.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1)
-              .join(F.broadcast(starts), ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before")))
-    return (ranked.join(F.broadcast(table), "length").filter("rank >= low AND rank < high")
-            .withColumn("sequence_id", F.col("rank") + F.col("shift")).drop("part", "before", "rank", "low", "high", "shift")
-            .select(*pieces.columns, "sequence_id", "offset"))
+              .join(starts, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before")))
+    placed = (ranked.join(F.broadcast(table), "length").filter("rank >= low AND rank < high")
+              .select(*pieces.columns, (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset"))
+    full = pieces.filter(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return placed.unionByName(full)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
