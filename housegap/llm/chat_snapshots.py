@@ -44,10 +44,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def render_chats(turns: DataFrame) -> DataFrame:
     """One row (conv_id, n_turns, text) per maximal conversation, in ChatML markup.
 
-    A null text is an empty message, a null role becomes ``unknown``.
+    A null text is an empty message, a null role becomes ``unknown``. Markup inside a
+    role or text gets a space after its ``<``, so that no message can pose as several.
     """
-    message = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.lit("\n"),
-                       F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n"))
+    role, text = (F.regexp_replace(F.coalesce(c, F.lit(empty)), r"<(?=\|im_(?:start|end)\|>)", "< ")
+                  for c, empty in (("role", UNKNOWN_ROLE), ("text", "")))
+    message = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
     return (maximal_conversations(turns).groupBy("conv_id")
             .agg(F.count("*").alias("n_turns"),
                  F.array_sort(F.collect_list(F.struct("place", message.alias("message")))).alias("said"))

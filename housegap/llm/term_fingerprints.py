@@ -68,7 +68,7 @@ def subset_hashes(texts: DataFrame, keys: list[str], bits: DataFrame) -> DataFra
     subset = size * 8 + F.shiftrightunsigned("h", 47).bitwiseAND(F.lit(7))
     placed = exploded.select(
         *keys, F.when(F.col("term").isNotNull(), subset.cast("int")).alias("subset"), known.alias("known"),
-        F.shiftrightunsigned("h", 48).alias("mark")).withColumn("mark", F.expr("shiftleft(mark, 16 * (subset % 4))"))
+        F.shiftrightunsigned("h", 24).bitwiseAND(F.lit(65535)).alias("mark")).withColumn("mark", F.expr("shiftleft(mark, 16 * (subset % 4))"))
     words = [F.coalesce(F.bit_xor(F.when(F.expr(f"subset div 4 = {i}{only}"), F.col("mark"))), F.lit(0)).alias(f"{half}{i}")
              for half, only in (("l", " AND known"), ("w", "")) for i in range(WORDS)]
     enough = F.count_if(F.col("known") & F.col("subset").isNotNull()) >= F.count("subset") * LEAST_KNOWN

@@ -58,7 +58,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     named = (rules.dropna(subset=["host", "path", "verdict"]).select("host", "path", "verdict").distinct()
              .select(F.concat("host", "path").alias("rule"), "verdict",
-                     F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), _literal(F.concat("host", "path"))).alias("pattern"),
+                     F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), _literal(F.col("host")), F.lit(r"(?=/|\z)"), _literal(F.col("path")))
+                     .alias("pattern"),
                      # The last path segment of a rule may be cut anywhere, so it is no whole token.
                      _tokens(F.col("host"), F.regexp_extract("path", r"(?s)^(.*)/", 1)).alias("tokens")))
     filed = named.select("rule", "verdict", "pattern", F.explode("tokens").alias("token"))
