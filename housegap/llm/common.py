@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housegap.session import work_path
+from housegap.session import ship_package, work_path
 from housegap.sources.tables import read_table
 
 
@@ -20,6 +20,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of text that Spark hands to a Python worker at once, where the session doesn't set a limit.
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_text_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python workers and keep their batches small, as workers hold several copies."""
+    ship_package(spark)
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 

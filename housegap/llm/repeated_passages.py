@@ -30,9 +30,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housegap.llm.common import documents, in_bitmap, slot_bitmap, stored
+from housegap.llm.common import documents, in_bitmap, prepare_text_workers, slot_bitmap, stored
 from housegap.llm.suffix_blocks import PREFIX, mixed, prefix_hashes, repeated_starts
-from housegap.session import ship_package
 
 LENGTH = 200
 #: Texts are hashed in parts of so many bytes, whose places fit into so many bits.
@@ -214,7 +213,7 @@ def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     documents and are judged on the input. Repeated rows count as repeats of each
     other. All columns of ``docs`` stay as they are, so none may have an added name.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     row = F.xxhash64("doc_id", "text")
     long = docs.select(row.alias("row"), data.alias("text")).filter(F.octet_length("text") >= LENGTH)

@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from housegap.llm.common import documents, stored
+from housegap.llm.common import documents, prepare_text_workers, stored
 from housegap.llm.byte_bpe import SPLIT_PATTERN, read_ranks
-from housegap.session import ship_package
 
 SEQUENCE_TOKENS = 1024
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -178,7 +177,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS)
     Every document ends with the end token, so an empty or null text is one token
     long. Longer documents are cut so that only their first piece may be shorter.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,15 +14,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housegap.llm.common import documents
+from housegap.llm.common import documents, prepare_text_workers
 from housegap.llm.token_memo import Remembered
-from housegap.session import ship_package
 from housegap.sources.tables import read_table
 
 HISTORY = 5
@@ -117,15 +117,16 @@ def evidence(text: F.Column, ratios: dict[str, float], spark: SparkSession) -> F
     shared = spark.sparkContext.broadcast(ratios)
 
     @F.pandas_udf("top double, mean double, variety double")
-    def weigh(texts: pd.Series) -> pd.DataFrame:
+    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = Remembered(lambda word: _word_score(shared.value, word), REMEMBERED_WORDS)
-        rows = []
-        for text in texts:
-            found = Counter(_WORD.findall((text or "").lower()))
-            top = max((words[w] / max(len(w) + 1, LEAST_LETTERS) for w in found), default=0.0)
-            letters = sum(n * (len(w) + 1) for w, n in found.items())
-            rows.append((top, sum(n * words[w] for w, n in found.items()) / max(letters, 1), math.log1p(len(found))))
-        return pd.DataFrame(rows, columns=["top", "mean", "variety"])
+        for texts in batches:
+            rows = []
+            for text in texts:
+                found = Counter(_WORD.findall((text or "").lower()))
+                top = max((words[w] / max(len(w) + 1, LEAST_LETTERS) for w in found), default=0.0)
+                letters = sum(n * (len(w) + 1) for w, n in found.items())
+                rows.append((top, sum(n * words[w] for w, n in found.items()) / max(letters, 1), math.log1p(len(found))))
+            yield pd.DataFrame(rows, columns=["top", "mean", "variety"])
 
     return weigh(text)
 
@@ -161,7 +162,7 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> F.Column:
     Without labelled documents of both classes the prior weights decide.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     known = labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     draw = F.xxhash64("doc_id")
     chosen = [known.filter(F.col("toxic") == y).orderBy(draw).limit(SAMPLE_DOCUMENTS) for y in (0, 1)]
