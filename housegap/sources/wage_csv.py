@@ -1,7 +1,8 @@
 """Downloaded wage CSV files (one row per file: path, content) as one typed table.
 
 The column order differs from file to file, so each file's own header says where a
-value stands. A file is split into lines and fields inside its row, without a shuffle.
+value stands. A file is split into lines and fields inside its row. Stored together, many
+files can make up a single part of their table, so they are dealt out over the tasks first.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def _split(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\ufeff", "")
     lines = F.filter(F.split(text, "\r?\n"), lambda line: F.trim(line) != "")
     return (files.withColumn("file_name", F.substring_index("path", "/", -1))
-            .filter(F.col("file_name").rlike(WAGE_FILE_PATTERN))
+            .filter(F.col("file_name").rlike(WAGE_FILE_PATTERN)).repartition("path")
             .select("path", "file_name", lines.alias("lines"))
             .withColumn("header", F.transform(_fields(F.coalesce(F.get("lines", F.lit(0)), F.lit(""))), F.trim))
             .withColumn("missing", F.array_except(F.array(*map(F.lit, REQUIRED_WAGE_COLUMNS)), "header")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from housegap.plans import analysis, jobs, warehouse
 from housegap.plans.requests import request
 from housegap.session import work_path
-from housegap.sources import marts, partitions, stores
+from housegap.sources import lake, marts, partitions, stores
 from housegap.sources.cache_listing import list_files
 from housegap.sources.versions import current_version
 
@@ -140,6 +140,19 @@ def test_revised_files_replace_lake_partitions(spark, root):
     assert got[10180, 2014] == (50 + 2017 + 2018, 2) and got[10180, 2016] == (4 * 2016 + 10, 0) and len(got) == 33
 
 
+def test_metros_share_the_files_of_a_revised_lake(spark, root):
+    out = work_path(spark, "shared_lake")
+    first = _rows(warehouse.lake_wage_series(spark, root, out))
+    held = [r.path for r in list_files(spark, out).collect()]
+    # Three metros have rows for each of twelve quarters, and two quarters were revised.
+    assert len([p for p in held if "year=2016/quarter=1/" in p]) == 1 and len(held) == 12 + 2
+    columns = "file_name string, row_no long, agglvl_code long, total_qtrly_wages long"
+    kept = lake.current_rows(lake.read_loads(spark, out, columns)).filter("year = 2014 AND quarter = 1")
+    assert sorted((r.cbsa_code, r.agglvl_code, r.total_qtrly_wages) for r in kept.collect()) == [
+        (10180, 40, 50), (10180, 40, 60), (10180, 41, 1), (10420, 40, 2015), (12060, 40, 2015)]
+    assert _rows(warehouse.lake_wage_series(spark, root, out)) == first
+
+
 def test_manifest_and_dimension_are_replaced(spark, root):
     assert _rows(warehouse.raw_manifest(spark, root)) == [("C1018", 10180, 2014, 1, "qcew/C1018_2014_1.csv")]
     assert _rows(warehouse.metro_dimension_load(spark, root)) == [(10180, "Abilene", "TX"), (10420, "Akron", "OH"), (12060, "Atlanta", "TX")]
